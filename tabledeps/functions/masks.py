@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MAX_COLUMNS = 63
 
 
@@ -82,3 +85,13 @@ def check_width(n: int) -> None:
             f"at most {MAX_COLUMNS} columns can be profiled at once, got {n}; "
             "pass a column subset"
         )
+
+
+def bit_col(i: Column) -> Column:
+    """``1 << i`` as a bigint column (powers of two are exact in a double)."""
+    return F.pow(F.lit(2.0), i).cast("long")
+
+
+def not_bits(c: Column) -> Column:
+    """Bitwise complement of a bigint column."""
+    return F.bitwise_not(c)

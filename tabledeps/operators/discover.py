@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabledeps.functions.masks import bit, full_mask, names_of, positions
+from tabledeps.functions.masks import bit, bit_col, full_mask, names_of, not_bits, positions
 from tabledeps.operators.search import SearchResult, run_search
 
 FD_SCHEMA = T.StructType(
@@ -81,7 +81,7 @@ def _candidates(spark: SparkSession, n: int, max_lhs: int | None) -> DataFrame:
     lhs = lhs.where(F.bit_count("m") <= limit)
     return (
         lhs.select("m", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("a"))
-        .where((F.col("m").bitwiseAND(F.shiftleft(F.lit(1).cast("long"), F.col("a")))) == 0)
+        .where(F.col("m").bitwiseAND(bit_col(F.col("a"))) == 0)
     )
 
 
@@ -93,7 +93,7 @@ def _negative_frame(spark: SparkSession, res: SearchResult, key: tuple = ()) ->
 
 
 def _covered(cands: DataFrame, neg: DataFrame, how: str) -> DataFrame:
-    cond = (cands["a"] == neg["a"]) & (cands["m"].bitwiseAND(~neg["g"]) == 0)
+    cond = (cands["a"] == neg["a"]) & (cands["m"].bitwiseAND(not_bits(neg["g"])) == 0)
     return cands.join(F.broadcast(neg), cond, how)
 
 
@@ -103,7 +103,7 @@ def _named(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.transform(
             F.sequence(F.lit(0), F.lit(len(columns) - 1)),
             lambda i: F.when(
-                F.col("m").bitwiseAND(F.shiftleft(F.lit(1).cast("long"), i)) != 0,
+                F.col("m").bitwiseAND(bit_col(i)) != 0,
                 F.element_at(names, i + 1),
             ),
         ),

@@ -26,7 +26,8 @@ the valid (not necessarily minimal) dependencies without another pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -277,8 +278,15 @@ def search(
     lhs_universe: int | None = None,
     max_lhs: int | None = None,
     sets_per_job: int = DEFAULT_SETS_PER_JOB,
+    state: dict | None = None,
+    on_progress: Callable[[dict], None] | None = None,
 ) -> SearchResult:
-    """Run the search on an encoded table; see the module docstring."""
+    """Run the search on an encoded table; see the module docstring.
+
+    ``state`` resumes from saved progress (the refuting masks and the checked
+    left sides, which determine the candidates), and ``on_progress``
+    receives that state after every validation job.
+    """
     n = len(enc.columns)
     rhs = list(range(n)) if rhs is None else list(rhs)
     universe = full_mask(n) if lhs_universe is None else lhs_universe
@@ -286,6 +294,11 @@ def search(
     keys = slice_keys(enc)
     lattices = {k: Lattice(n, rhs, universe, max_lhs) for k in keys}
     checked: dict[tuple, dict[int, int]] = {k: {} for k in keys}
+    if state:
+        for k in keys:
+            name = _key_name(k)
+            lattices[k].add_masks(state.get("masks", {}).get(name, []))
+            checked[k].update({int(x): int(v) for x, v in state.get("checked", {}).get(name, {}).items()})
     while True:
         todo: set[int] = set()
         for k, lat in lattices.items():
@@ -313,14 +326,25 @@ def search(
                     v = vk.get(x, 0)
                     checked[k][x] = v
                     lat.record(x, v)
-        for k, lat in lattices.items():
-            left = lat.open_checked(checked[k])
-            if left:
-                raise AssertionError(f"search left checked candidates open: {left[:5]}")
+            if on_progress is not None:
+                on_progress(
+                    {
+                        "masks": {_key_name(k): sorted(lat.masks) for k, lat in lattices.items()},
+                        "checked": {_key_name(k): {str(x): v for x, v in checked[k].items()} for k in keys},
+                    }
+                )
+    for k, lat in lattices.items():
+        left = lat.open_checked(checked[k])
+        if left:
+            raise AssertionError(f"search left checked candidates open: {left[:5]}")
     result.lattices = lattices
     return result
 
 
+def _key_name(key: tuple) -> str:
+    return json.dumps([str(v) for v in key])
+
+
 def run_search(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -328,6 +352,8 @@ def run_search(
     max_lhs: int | None = None,
     slice_cols: Sequence[str] | None = None,
     lhs_columns: Sequence[str] | None = None,
+    state: dict | None = None,
+    on_progress: Callable[[dict], None] | None = None,
 ) -> SearchResult:
     """Encode ``df`` and search it; the encoded copy is released afterwards."""
     columns = list(columns) if columns is not None else list(df.columns)
@@ -342,7 +368,7 @@ def run_search(
             universe = 0
             for c in lhs_columns:
                 universe |= bit(index[c])
-        res = search(enc, rhs=rhs_idx, lhs_universe=universe, max_lhs=max_lhs)
+        res = search(enc, rhs=rhs_idx, lhs_universe=universe, max_lhs=max_lhs, state=state, on_progress=on_progress)
         res.slice_names = list(slice_cols or [])
         return res
     finally:
