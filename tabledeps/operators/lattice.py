@@ -38,11 +38,12 @@ def agree_sets(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     (-1)^{|T|-|S|} N(T)`` (Möbius inversion), and ``S`` is an agree set iff
     ``E(S) > 0``.  Group counts are summed as decimals, so no count overflows.
     """
-    cols = list(cols)
-    _check(cols)
-    n = len(cols)
+    names = list(cols)
+    _check(names)
+    n = len(names)
     spark = df.sparkSession
-    distinct = df.select(*cols).distinct()
+    cols = [f"_c{i}" for i in range(n)]
+    distinct = df.select(*[F.col(c).alias(a) for c, a in zip(names, cols)]).distinct()
     masks = list(range(1, 1 << n))
     gid_to_mask = {_gid(n, m): m for m in masks}
     pairs = (
@@ -70,7 +71,7 @@ def agree_sets(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 break
             t = (t - 1) & rest
         if e > 0:
-            out.append((names_of(s, cols),))
+            out.append((names_of(s, names),))
     return spark.createDataFrame(out, "attrs array<string>")
 
 
@@ -82,36 +83,37 @@ def g3_lattice(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     keeping the most frequent ``A`` value per group.  Returns
     ``(lhs_mask, a, n_removed)`` and the row count.
     """
-    cols = list(cols)
     _check(cols)
     n = len(cols)
     masks = [m for m in range(1, 1 << n) if popcount(m) >= 2]
     spark = df.sparkSession
     if not masks:
         return spark.createDataFrame([], "lhs_mask bigint, a int, n_removed bigint"), df.count()
+    src = df.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)])
+    cols = [f"_c{i}" for i in range(n)]
     counts = (
-        df.select(*cols)
+        src
         .groupingSets([names_of(m, cols) for m in masks], *cols)
         .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("_n"))
     )
     present = F.create_map(*[x for m in masks for x in (F.lit(_gid(n, m)), F.array(*[F.lit(p) for p in positions(m)]))])
     mask_of_gid = F.create_map(*[x for m in masks for x in (F.lit(_gid(n, m)), F.lit(m).cast("long"))])
     per_a = counts.select(
-        "_g", "_n", *cols, F.explode(F.element_at(present, F.col("_g"))).alias("a")
+        "_g", "_n", *cols, F.explode(F.element_at(present, F.col("_g"))).alias("_a")
     )
     keyed = per_a.select(
-        "_g", "a", "_n",
-        *[F.when(F.col("a") == F.lit(i), F.lit(None)).otherwise(F.col(c)).alias(c) for i, c in enumerate(cols)],
+        "_g", "_a", "_n",
+        *[F.when(F.col("_a") == F.lit(i), F.lit(None)).otherwise(F.col(c)).alias(c) for i, c in enumerate(cols)],
     )
     removed = (
-        keyed.groupBy("_g", "a", *cols)
+        keyed.groupBy("_g", "_a", *cols)
         .agg(F.max("_n").alias("_m"), F.sum("_n").alias("_s"))
-        .groupBy("_g", "a")
+        .groupBy("_g", "_a")
         .agg(F.sum(F.col("_s") - F.col("_m")).cast("long").alias("n_removed"))
     )
     out = removed.select(
-        (F.element_at(mask_of_gid, F.col("_g")).bitwiseAND(not_bits(bit_col(F.col("a"))))).alias("lhs_mask"),
-        F.col("a").cast("int").alias("a"),
+        (F.element_at(mask_of_gid, F.col("_g")).bitwiseAND(not_bits(bit_col(F.col("_a"))))).alias("lhs_mask"),
+        F.col("_a").cast("int").alias("a"),
         "n_removed",
     )
     return out, df.count()

@@ -120,7 +120,7 @@ def _card_cte(cols: list[str], table: str) -> str:
 
 def _names(mask: str, cols: list[str]) -> str:
     items = ", ".join(f"CASE WHEN ({mask} >> {i}) & 1 = 1 THEN '{c}' END" for i, c in enumerate(cols))
-    return f"list_filter([{items}], x -> x IS NOT NULL)"
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
 def _candidate_sql(cols: list[str], table: str, valid: bool) -> str:
