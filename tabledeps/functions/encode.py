@@ -93,12 +93,45 @@ class EncodedTable:
     base: DataFrame | None = None
     base_cols: int = 0
     base_rows: int = 0
+    pair_stripped: dict[tuple[int, int], DataFrame] = field(default_factory=dict)
+    pair_rows: dict[tuple[int, int], int] = field(default_factory=dict)
+    pairs_tried: set[tuple[int, int]] = field(default_factory=set)
     _persisted: list[DataFrame] = field(default_factory=list)
 
     @property
     def physical(self) -> list[str]:
         return [f for fs in self.fields for f in fs]
 
+    def strip_pair(self, i: int, j: int) -> None:
+        """Build the stripped copy for the pair of columns ``(i, j)``.
+
+        Like ``stripped`` for one column: only the rows whose pair of values
+        occurs on more than one row.  It serves every left side containing
+        both columns.  One aggregation on the two code fields finds the
+        repeated pairs; the copy is kept only when it drops enough rows.
+        """
+        key = (min(i, j), max(i, j))
+        if key in self.pairs_tried:
+            return
+        self.pairs_tried.add(key)
+        keys = self.fields[key[0]] + self.fields[key[1]]
+        repeated = self.df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
+        totals = repeated.agg(F.count(F.lit(1)).alias("codes"), F.sum("_n").alias("rows")).collect()[0]
+        n_codes, n_rows = int(totals["codes"]), int(totals["rows"] or 0)
+        if n_rows > _STRIPPED_SHARE * self.n_rows:
+            repeated.unpersist()
+            return
+        right = repeated.select(*keys)
+        right = F.broadcast(right) if n_codes <= _BROADCAST_ROWS else right
+        part = self.df.join(right, keys, "left_semi").select(*self.df.columns)
+        part = part.persist(StorageLevel.MEMORY_AND_DISK)
+        part.count()
+        repeated.unpersist()
+        self._persisted.append(part)
+        self.pair_stripped[key] = part
+        self.pair_rows[key] = n_rows
+
     def release(self) -> None:
         for d in self._persisted:
             d.unpersist()
@@ -218,6 +251,15 @@ def encode(
         enc_df = enc_df.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(enc_df)
     n_rows = enc_df.count()
+    if persist and enc_df.sparkSession.sparkContext.getCheckpointDir():
+        # Every validation job reads the encoded table; a reliable checkpoint in
+        # the shared folder means a lost executor re-reads its blocks instead of
+        # re-running the scan, the statistics and the tie-break joins.
+        saved = enc_df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        enc_df.unpersist()
+        persisted.remove(enc_df)
+        enc_df = saved
+        persisted.append(enc_df)
     stripped: dict[int, DataFrame] = {}
     stripped_rows: dict[int, int] = {}
     for i in range(n):

@@ -40,6 +40,10 @@ from tabledeps.functions.masks import bit, full_mask, is_subset, maximal, popcou
 # by the map-side aggregation, so very large rounds are split.
 DEFAULT_SETS_PER_JOB = 128
 
+# A pair-stripped copy costs one aggregation of all rows on two code fields,
+# so it is built only when this many pending left sides would read it.
+PAIR_MIN_SETS = 4
+
 
 class Lattice:
     """Search state of one table (or one slice of it), masks only."""
@@ -170,17 +174,48 @@ def _gid(grouping_width: int, present: Iterable[int]) -> int:
 def _source_of(enc: EncodedTable, x: int):
     """The smallest table that can check left side ``x``.
 
-    Returns ``("stripped", j)``, ``("base", None)`` or ``("all", None)``.
+    Returns ``("stripped", j)``, ``("pair", (i, j))``, ``("base", None)`` or
+    ``("all", None)``.
     """
     best, best_rows = ("all", None), enc.n_rows
     for j in positions(x):
         if j in enc.stripped and enc.stripped_rows[j] < best_rows:
             best, best_rows = ("stripped", j), enc.stripped_rows[j]
+    for pair, rows in enc.pair_rows.items():
+        if rows < best_rows and is_subset(bit(pair[0]) | bit(pair[1]), x):
+            best, best_rows = ("pair", pair), rows
     if enc.base is not None and x & ~enc.base_cols == 0 and enc.base_rows < best_rows:
         best = ("base", None)
     return best
 
 
+def _plan_pair_strips(enc: EncodedTable, sets: Sequence[int]) -> None:
+    """Build pair-stripped copies for left sides that would read all rows.
+
+    For each such left side the pair of its two columns with the most
+    distinct values is the most likely to be near-unique.  A pair is tried
+    once, and only when at least ``PAIR_MIN_SETS`` pending left sides would
+    use it and its columns have enough distinct values to make most pairs
+    unique.
+    """
+    wanted: dict[tuple[int, int], int] = {}
+    for x in sets:
+        if _source_of(enc, x)[0] != "all":
+            continue
+        cols = sorted(positions(x), key=lambda i: enc.n_distinct[i], reverse=True)
+        if len(cols) < 2:
+            continue
+        i, j = cols[0], cols[1]
+        if enc.n_distinct[i] * enc.n_distinct[j] < 2 * enc.n_rows:
+            continue
+        key = (min(i, j), max(i, j))
+        if key not in enc.pairs_tried:
+            wanted[key] = wanted.get(key, 0) + 1
+    for key, count in sorted(wanted.items(), key=lambda kv: -kv[1]):
+        if count >= PAIR_MIN_SETS:
+            enc.strip_pair(*key)
+
+
 def _const_mask(enc: EncodedTable, on_base: bool):
     """Per group, the mask of columns whose code fields are all constant."""
     const = F.lit(0).cast("long")
@@ -202,21 +237,25 @@ def validate_sets(enc: EncodedTable, sets: Sequence[int]) -> list[tuple[tuple, i
     Returns distinct ``(slice key, left side, constant mask)`` for every group
     in which some column varies.  A left side missing for a slice has no
     varying column there.  Each left side is aggregated over the smallest
-    table able to answer it (a stripped table of one of its columns, the
-    low-cardinality pre-aggregate, or all rows); the per-source aggregations
-    are united into one job.
+    table able to answer it (a stripped table of one of its columns or of a
+    pair of them, the low-cardinality pre-aggregate, or all rows); the
+    per-source aggregations are united into one job.
     """
     n = len(enc.columns)
     slice_cols = enc.slice_cols
     full = full_mask(n)
+    _plan_pair_strips(enc, sets)
     by_source: dict[tuple, list[int]] = {}
     for x in sets:
         by_source.setdefault(_source_of(enc, x), []).append(x)
     parts = []
+    decoders: list[dict[int, int] | None] = []
     for (kind, j), group in by_source.items():
         on_base = kind == "base"
         if kind == "stripped":
             table = enc.stripped[j]
+        elif kind == "pair":
+            table = enc.pair_stripped[j]
         elif on_base:
             table = enc.base
         else:
@@ -235,18 +274,25 @@ def validate_sets(enc: EncodedTable, sets: Sequence[int]) -> list[tuple[tuple, i
                 gid_to_set[_gid(width, [pos_of[c] for c in cols])] = x
                 spec.append(cols)
             agg = table.groupingSets(spec, *key_fields).agg(F.grouping_id().alias("_g"), const.alias("_c"))
-            set_expr = F.lit(None).cast("long")
-            for g, x in gid_to_set.items():
-                set_expr = F.when(F.col("_g") == F.lit(g), F.lit(x)).otherwise(set_expr)
-            grouped = agg.select(*slice_cols, set_expr.alias("_x"), "_c")
+            # The grouping id is turned back into the left side on the driver,
+            # after the distinct rows arrive, which keeps the plan small.
+            grouped = agg.select(*slice_cols, F.lit(len(parts)).alias("_p"), F.col("_g").alias("_x"), "_c")
+            decoders.append(gid_to_set)
         else:
             grouped = _validate_exploded(enc, table, group, const, key_fields)
+            grouped = grouped.select(*slice_cols, F.lit(len(parts)).alias("_p"), "_x", "_c")
+            decoders.append(None)
         parts.append(grouped.where(F.col("_c") != F.lit(full)))
     united = parts[0]
     for p in parts[1:]:
         united = united.unionByName(p)
     rows = united.distinct().collect()
-    return [(tuple(r[c] for c in slice_cols), int(r["_x"]), int(r["_c"])) for r in rows]
+    out = []
+    for r in rows:
+        decode = decoders[r["_p"]]
+        x = decode[int(r["_x"])] if decode is not None else int(r["_x"])
+        out.append((tuple(r[c] for c in slice_cols), x, int(r["_c"])))
+    return out
 
 
 def _validate_exploded(enc: EncodedTable, table: DataFrame, sets: Sequence[int], const, key_fields) -> DataFrame:

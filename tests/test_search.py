@@ -17,6 +17,7 @@ from tabledeps.operators.discover import (
     maximal_non_fds,
 )
 from tabledeps.operators.fdsets import fd_minimize
+from tabledeps.operators import search as search_module
 from tabledeps.operators.lattice import agree_sets, approx_fd_discover
 
 
@@ -127,3 +128,28 @@ def test_approximate_fds_match_brute_force(spark, seed):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert got[k] == pytest.approx(v)
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_pair_stripped_copies_keep_the_answer_exact(spark, seed, monkeypatch):
+    # Two mid-cardinality columns whose pairs are mostly unique, so left
+    # sides holding both are checked on the pair-stripped copy; one pending
+    # left side is enough to build it here.
+    monkeypatch.setattr(search_module, "PAIR_MIN_SETS", 1)
+    rng = random.Random(seed)
+    rows = []
+    for _ in range(300):
+        a, b = rng.randint(0, 24), rng.randint(0, 24)
+        rows.append((a, b, a % 3, (a + b) % 4 if rng.random() < 0.97 else None, rng.randint(0, 1)))
+    rows += rows[:5]
+    cols = ["a", "b", "c", "d", "e"]
+    df = frame(spark, rows, cols)
+    enc = encoding.encode(df)
+    try:
+        res = search_module.search(enc)
+        assert enc.pair_rows, "no pair-stripped copy was built"
+        got = set(res.fds())
+    finally:
+        enc.release()
+    assert got == brute.minimal_fds(rows, len(cols))
+    assert fd_set(fd_discover(df), cols) == got
