@@ -18,6 +18,13 @@ from tabledeps.operators.fdsets import fd_minimize
 # 2^n grouping sets are aggregated at once.
 MAX_LATTICE_COLUMNS = 12
 
+# A column whose repeated values cover at most this share of the rows gets
+# its pairs counted on those rows alone.
+_STRIPPED_SHARE = 0.5
+
+# Repeated-value lists of at most this many rows are broadcast.
+_BROADCAST_ROWS = 2_000_000
+
 
 def _check(cols: Sequence[str]) -> None:
     if len(cols) > MAX_LATTICE_COLUMNS:
@@ -75,32 +82,36 @@ def agree_sets(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(out, "attrs array<string>")
 
 
-def g3_lattice(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """g3 error of every candidate ``X -> A`` over ``cols``.
+def _repeated_share(src: DataFrame, cols: list[str], total: int) -> dict[int, tuple[int, int]]:
+    """Per column: rows whose value occurs more than once, and those values.
 
-    One grouping set per subset ``S`` of two or more columns counts its rows
-    per value; every ``A`` in ``S`` then regroups those counts by ``S - A``,
-    keeping the most frequent ``A`` value per group.  Returns
-    ``(lhs_mask, a, n_removed)`` and the row count.
+    One grouping-sets aggregation over all columns; only the per-column
+    totals reach the driver.
     """
-    _check(cols)
     n = len(cols)
-    masks = [m for m in range(1, 1 << n) if popcount(m) >= 2]
-    spark = df.sparkSession
-    if not masks:
-        return spark.createDataFrame([], "lhs_mask bigint, a int, n_removed bigint"), df.count()
-    src = df.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)])
-    cols = [f"_c{i}" for i in range(n)]
-    counts = (
-        src
-        .groupingSets([names_of(m, cols) for m in masks], *cols)
-        .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("_n"))
+    counts = src.groupingSets([[c] for c in cols], *cols).agg(
+        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("_n")
     )
-    present = F.create_map(*[x for m in masks for x in (F.lit(_gid(n, m)), F.array(*[F.lit(p) for p in positions(m)]))])
-    mask_of_gid = F.create_map(*[x for m in masks for x in (F.lit(_gid(n, m)), F.lit(m).cast("long"))])
-    per_a = counts.select(
-        "_g", "_n", *cols, F.explode(F.element_at(present, F.col("_g"))).alias("_a")
+    rows = (
+        counts.where(F.col("_n") > 1)
+        .groupBy("_g")
+        .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("values"))
+        .collect()
+    )
+    by_gid = {int(r["_g"]): (int(r["rows"]), int(r["values"])) for r in rows}
+    return {i: by_gid.get(_gid(n, bit(i)), (0, 0)) for i in range(n)}
+
+
+def _g3_part(table: DataFrame, cols: list[str], plan: dict[int, list[int]]) -> DataFrame:
+    """g3 removals for the (set, right side) pairs in ``plan``, over ``table``."""
+    n = len(cols)
+    sets = sorted(plan)
+    counts = table.groupingSets([names_of(m, cols) for m in sets], *cols).agg(
+        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("_n")
     )
+    present = F.create_map(*[x for m in sets for x in (F.lit(_gid(n, m)), F.array(*[F.lit(a) for a in plan[m]]))])
+    mask_of_gid = F.create_map(*[x for m in sets for x in (F.lit(_gid(n, m)), F.lit(m).cast("long"))])
+    per_a = counts.select("_g", "_n", *cols, F.explode(F.element_at(present, F.col("_g"))).alias("_a"))
     keyed = per_a.select(
         "_g", "_a", "_n",
         *[F.when(F.col("_a") == F.lit(i), F.lit(None)).otherwise(F.col(c)).alias(c) for i, c in enumerate(cols)],
@@ -111,12 +122,58 @@ def g3_lattice(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .groupBy("_g", "_a")
         .agg(F.sum(F.col("_s") - F.col("_m")).cast("long").alias("n_removed"))
     )
-    out = removed.select(
+    return removed.select(
         (F.element_at(mask_of_gid, F.col("_g")).bitwiseAND(not_bits(bit_col(F.col("_a"))))).alias("lhs_mask"),
         F.col("_a").cast("int").alias("a"),
         "n_removed",
     )
-    return out, df.count()
+
+
+def g3_lattice(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """g3 error of every candidate ``X -> A`` over ``cols``.
+
+    One grouping set per subset ``S`` of two or more columns counts its rows
+    per value; every ``A`` in ``S`` then regroups those counts by ``S - A``,
+    keeping the most frequent ``A`` value per group.  Returns
+    ``(lhs_mask, a, n_removed)`` and the row count.
+
+    A row whose value of some column of ``X`` occurs once is alone in its
+    ``X`` group and is never removed, so a pair whose ``X`` holds a
+    near-unique column is counted on the rows where that column repeats.
+    """
+    _check(cols)
+    n = len(cols)
+    masks = [m for m in range(1, 1 << n) if popcount(m) >= 2]
+    spark = df.sparkSession
+    src = df.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)])
+    total = src.count()
+    if not masks or total == 0:
+        return spark.createDataFrame([], "lhs_mask bigint, a int, n_removed bigint"), total
+    cols = [f"_c{i}" for i in range(n)]
+    repeated = _repeated_share(src, cols, total)
+    strippable = {i: r for i, (r, _) in repeated.items() if r <= _STRIPPED_SHARE * total}
+    plans: dict[int | None, dict[int, list[int]]] = {}
+    for m in masks:
+        for a in positions(m):
+            lhs = m & ~bit(a)
+            options = [j for j in positions(lhs) if j in strippable]
+            source = min(options, key=lambda j: strippable[j]) if options else None
+            plans.setdefault(source, {}).setdefault(m, []).append(a)
+    parts = []
+    for source, plan in plans.items():
+        table = src
+        if source is not None:
+            c = cols[source]
+            values = (
+                src.groupBy(c).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select(F.col(c).alias("_v"))
+            )
+            right = F.broadcast(values) if repeated[source][1] <= _BROADCAST_ROWS else values
+            table = src.join(right, src[c].eqNullSafe(right["_v"]), "left_semi")
+        parts.append(_g3_part(table, cols, plan))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out, total
 
 
 def approx_fd_discover(df: DataFrame, cols: Sequence[str], max_error: float = 0.01) -> DataFrame:

@@ -117,6 +117,16 @@ def lookup_minimal_fds(spark: SparkSession, tables: str) -> DataFrame:
     return discover.fd_discover(table(spark, tables, "asn_ranges"))
 
 
+def lookup_candidate_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Minimal column sets identifying an address-block assignment, repeated rows collapsed."""
+    return discover.candidate_keys(table(spark, tables, "asn_ranges"))
+
+
+def directory_candidate_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Minimal column sets identifying a bot in the directory, list column included."""
+    return discover.candidate_keys(table(spark, tables, "crawlers"))
+
+
 def directory_minimal_fds(spark: SparkSession, tables: str) -> DataFrame:
     """Minimal FDs of the bot directory, list column included."""
     return discover.fd_discover(table(spark, tables, "crawlers"))

@@ -18,7 +18,7 @@ from tabledeps.operators.discover import (
 )
 from tabledeps.operators.fdsets import fd_minimize
 from tabledeps.operators import search as search_module
-from tabledeps.operators.lattice import agree_sets, approx_fd_discover
+from tabledeps.operators.lattice import agree_sets, approx_fd_discover, g3_lattice
 
 
 def random_table(seed):
@@ -153,3 +153,25 @@ def test_pair_stripped_copies_keep_the_answer_exact(spark, seed, monkeypatch):
         enc.release()
     assert got == brute.minimal_fds(rows, len(cols))
     assert fd_set(fd_discover(df), cols) == got
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_g3_with_near_unique_column_matches_brute_force(spark, seed):
+    # Column "u" is unique on most rows (with a few repeats and NULLs), so
+    # pairs whose left side holds it are counted on its repeated rows only.
+    rng = random.Random(seed)
+    rows = []
+    for k in range(120):
+        u = None if k % 40 == 0 else (k if rng.random() < 0.8 else rng.randint(0, 5))
+        rows.append((u, rng.randint(0, 2), rng.randint(0, 3), rng.choice([None, 1, 2])))
+    cols = ["u", "b", "c", "d"]
+    df = frame(spark, rows, cols)
+    g3, total = g3_lattice(df, cols)
+    got = {(r["lhs_mask"], r["a"]): r["n_removed"] for r in g3.collect()}
+    assert total == len(rows)
+    expected = {}
+    for a in range(4):
+        for x in range(1, 16):
+            if not x >> a & 1:
+                expected[(x, a)] = brute.g3(rows, [i for i in range(4) if x >> i & 1], a)[0]
+    assert got == expected
