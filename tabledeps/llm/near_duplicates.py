@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabledeps.llm import packets as pk
 from tabledeps.llm.components import connected_components
-from tabledeps.llm.words import flat_ranges, mix, span_hashes, split_words
+from tabledeps.llm.words import flat_ranges, in_chunks, mix, span_hashes, split_words
 from tabledeps.llm.workspace import save
 
 COORDINATES = 24
@@ -64,7 +64,7 @@ _SIGNATURE = "id long, n_shingles long, one long, two long, sketch_a long, sketc
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_chunks(batches):
         sets = shingle_sets(batch.column("text"), width)
         full = np.array([i for i, s in enumerate(sets) if len(s)], dtype=np.int64)
         numbers, signature = np.zeros((4, len(sets)), dtype=np.int64), [None] * len(sets)
@@ -151,7 +151,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     bitmap[marked["word"].to_numpy()] = marked["bits"].to_numpy()
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_chunks(batches):
             at = batch.column("place").to_numpy()
             batch = batch.filter(pa.array((bitmap[at // 64] >> (at % 64)) & 1 == 1))
             sets = [pk.pack_keys(s) for s in shingle_sets(batch.column("text"), width)]

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 SLICE_BYTES = 24 << 20
 PACKET = "slice long, block long, keys binary, extra binary"
 PACKET_ARROW = pa.schema([("slice", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("extra", pa.binary())])
@@ -36,7 +36,7 @@ def from_payload(payload: bytes) -> pa.Table:
 
 
 def pack_blocks(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Pack all rows into blocks of about 8 MB of text: ``block, n_bytes, payload``.
+    """Pack all rows into blocks of about 5 MB of text: ``block, n_bytes, payload``.
 
     A longer text makes a block of its own.  Save the result before use: the
     numbers of the blocks hold for the written table only.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabledeps.llm.words import mix, split_words
+from tabledeps.llm.words import in_chunks, mix, split_words
 
 SAMPLE_ROWS = 20_000
 TREES = 40
@@ -74,7 +74,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``row`` (a struct of all columns) and the statistics of its text."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_chunks(batches):
             found = text_statistics(batch.column(0).field(text_col))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(found[n], pa.float64()) for n in STATISTICS)], names=["row", *STATISTICS])
 

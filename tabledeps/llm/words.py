@@ -7,12 +7,14 @@ taken from running sums, so the cost depends on the number of bytes only.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 512
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
@@ -103,3 +105,10 @@ def flat_ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """``start[i] .. start[i] + count[i] - 1`` for every ``i``, one after the other."""
     total = int(count.sum())
     return np.arange(total) + np.repeat(start - (np.cumsum(count) - count), count)
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of texts into smaller ones, so that arrays over all their bytes stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, CHUNK_ROWS):
+            yield batch.slice(at, CHUNK_ROWS)
