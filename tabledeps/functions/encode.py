@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabledeps.functions.masks import check_width
+from tabledeps.sources import report
 
 # Code used for NULL cells.  Any constant works: a non-NULL value that hashes
 # to it is caught by the collision count like any other collision.
@@ -97,6 +98,7 @@ class EncodedTable:
     pair_rows: dict[tuple[int, int], int] = field(default_factory=dict)
     pairs_tried: set[tuple[int, int]] = field(default_factory=set)
     _persisted: list[DataFrame] = field(default_factory=list)
+    _folder: str | None = None
 
     @property
     def physical(self) -> list[str]:
@@ -136,6 +138,9 @@ class EncodedTable:
         for d in self._persisted:
             d.unpersist()
         self._persisted = []
+        if self._folder is not None:
+            report.delete_own(self.df.sparkSession, self._folder)
+            self._folder = None
 
 
 def _check_columns(df: DataFrame, columns: list[str]) -> None:
@@ -251,11 +256,14 @@ def encode(
         enc_df = enc_df.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(enc_df)
     n_rows = enc_df.count()
+    folder = None
     if persist and enc_df.sparkSession.sparkContext.getCheckpointDir():
-        # Every validation job reads the encoded table; a reliable checkpoint in
-        # the shared folder means a lost executor re-reads its blocks instead of
-        # re-running the scan, the statistics and the tie-break joins.
-        saved = enc_df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        # Every validation job reads the encoded table; a copy in the shared
+        # folder means a lost executor re-reads its blocks instead of re-running
+        # the scan, the statistics and the tie-break joins.
+        folder = report.scratch_dir(enc_df.sparkSession, "encoded")
+        enc_df.write.parquet(f"{folder}/table")
+        saved = enc_df.sparkSession.read.schema(enc_df.schema).parquet(f"{folder}/table").persist(StorageLevel.MEMORY_AND_DISK)
         enc_df.unpersist()
         persisted.remove(enc_df)
         enc_df = saved
@@ -267,11 +275,11 @@ def encode(
             continue
         codes = stats.where((F.col("col") == i) & (F.col("n_rows") > 1)).select(F.col("h").alias(f"h{i}"))
         if repeated_codes[i] <= _BROADCAST_ROWS:
-            part = enc_df.join(F.broadcast(codes), f"h{i}", "left_semi")
-        else:
-            part = enc_df.join(codes, f"h{i}", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(part)
-        stripped[i] = part.select(*keep)
+            codes = F.broadcast(codes)
+        # Many jobs read a stripped copy; cached, it is filtered from all rows once.
+        part = enc_df.join(codes, f"h{i}", "left_semi").select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(part)
+        stripped[i] = part
         stripped_rows[i] = repeated_rows[i]
     base, base_cols, base_rows = _base(enc_df, fields, n_distinct, stripped, n_rows, len(slice_cols))
     if base is not None:
@@ -289,6 +297,7 @@ def encode(
         base_cols=base_cols,
         base_rows=base_rows,
         _persisted=persisted,
+        _folder=folder,
     )
 
 

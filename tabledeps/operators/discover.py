@@ -8,6 +8,7 @@ transitive dependencies stay in the result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabledeps.functions.masks import bit, bit_col, full_mask, names_of, not_bits, positions
-from tabledeps.operators.search import SearchResult, run_search
+from tabledeps.operators.search import Lattice, SearchResult, run_search
 
 FD_SCHEMA = T.StructType(
     [
@@ -24,9 +25,9 @@ FD_SCHEMA = T.StructType(
     ]
 )
 
-# Above this many columns the full candidate space (2^n left sides per right
-# side) is not enumerated; pass a column subset or max_lhs instead.
-MAX_ENUMERATED_COLUMNS = 24
+# More left sides than this are not enumerated; pass a column subset or
+# max_lhs instead.
+MAX_ENUMERATED_SETS = 1 << 24
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -69,16 +70,28 @@ def search_fds(df: DataFrame, columns: Sequence[str] | None = None, max_lhs: int
     return run_search(df, columns, max_lhs=max_lhs)
 
 
+def _small_sets(spark: SparkSession, n: int, limit: int) -> DataFrame:
+    """Masks ``m`` of the sets of at most ``limit`` of ``n`` columns, each built from a smaller one."""
+    level = spark.range(n).select(bit_col(F.col("id")).alias("m"), F.col("id").alias("last"))
+    out = level
+    for _ in range(limit - 1):
+        level = level.where(F.col("last") < n - 1).select(
+            "m", F.explode(F.sequence(F.col("last") + 1, F.lit(n - 1).cast("long"))).alias("last")
+        )
+        level = level.select(F.col("m").bitwiseOR(bit_col(F.col("last"))).alias("m"), "last")
+        out = out.unionByName(level)
+    return out.select("m")
+
+
 def _candidates(spark: SparkSession, n: int, max_lhs: int | None) -> DataFrame:
     """Every candidate ``(lhs mask, rhs index)``: rhs outside lhs, lhs non-empty."""
-    if n > MAX_ENUMERATED_COLUMNS:
-        raise ValueError(
-            f"enumerating all candidates of {n} columns is too large; "
-            f"pass at most {MAX_ENUMERATED_COLUMNS} columns"
-        )
-    limit = n if max_lhs is None else max_lhs
-    lhs = spark.range(1, 1 << n).withColumnRenamed("id", "m")
-    lhs = lhs.where(F.bit_count("m") <= limit)
+    limit = n if max_lhs is None else min(max_lhs, n)
+    if sum(math.comb(n, k) for k in range(1, limit + 1)) > MAX_ENUMERATED_SETS:
+        raise ValueError(f"{n} columns have too many left sides to enumerate; pass fewer columns or a smaller max_lhs")
+    if 1 << n <= 2 * MAX_ENUMERATED_SETS:
+        lhs = spark.range(1, 1 << n).withColumnRenamed("id", "m").where(F.bit_count("m") <= limit)
+    else:
+        lhs = _small_sets(spark, n, limit)
     return (
         lhs.select("m", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("a"))
         .where(F.col("m").bitwiseAND(bit_col(F.col("a"))) == 0)
@@ -173,30 +186,46 @@ def candidate_keys(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return _spark(df).createDataFrame(rows, schema)
 
 
-def superkey_mask_test(res: SearchResult, x: int) -> bool:
-    """True when ``x`` is a superkey: it determines every column."""
-    lat = res.lattices[()]
-    n = len(res.columns)
-    for a in range(n):
-        if x & bit(a):
-            continue
-        if any(x & ~m == 0 for m in lat.neg[a]):
-            return False
-    return True
+def fds_broken_in(df: DataFrame, other: DataFrame) -> DataFrame:
+    """The minimal FDs of ``df`` that fail in ``other``, a table with the same columns."""
+    columns = list(df.columns)
+    found = run_search(df, columns).fds()
+    refuting = run_search(other, columns).lattices[()].neg
+    broken = [(x, a) for x, a in found if any(x & ~g == 0 for g in refuting[a])]
+    return fds_frame(_spark(df), broken, columns)
+
+
+def conditional_fds(df: DataFrame, condition: str) -> DataFrame:
+    """Minimal FDs that hold among rows with equal ``condition`` but not over all rows.
+
+    ``X -> A`` holds within every such group iff ``X`` and the condition
+    together determine ``A``, so one search over the table answers both.
+    """
+    columns = list(df.columns)
+    on = bit(columns.index(condition))
+    refuting = run_search(df, columns).lattices[()].neg
+    rhs = [a for a in range(len(columns)) if bit(a) != on]
+    found = []
+    for a in rhs:
+        within = Lattice(len(columns), [a], full_mask(len(columns)) & ~on, None)
+        within.add_masks(g for g in refuting[a] if g & on)
+        found += [(x, a) for x in within.cands[a] if any(x & ~g == 0 for g in refuting[a])]
+    return fds_frame(_spark(df), sorted(found), columns)
 
 
 __all__ = [
     "FD_SCHEMA",
     "candidate_keys",
+    "conditional_fds",
     "fd_all",
     "fd_all_from",
     "fd_determinants",
     "fd_discover",
     "fd_refuted",
     "fd_refuted_from",
+    "fds_broken_in",
     "fds_frame",
     "full_mask",
     "maximal_non_fds",
     "search_fds",
-    "superkey_mask_test",
 ]

@@ -186,8 +186,8 @@ def approx_fd_discover(df: DataFrame, cols: Sequence[str], max_error: float = 0.
     names = F.array(*[F.lit(c) for c in cols])
     # removed / total <= max_error, compared on integers where possible.
     scale = 1_000_000
-    limit = F.lit(int(round(max_error * scale))) * F.lit(total)
-    qualifying = g3.where(F.col("n_removed") * F.lit(scale) <= limit)
+    limit = F.lit(str(int(round(max_error * scale)) * total)).cast("decimal(38,0)")
+    qualifying = g3.where(F.col("n_removed").cast("decimal(20,0)") * F.lit(scale).cast("decimal(10,0)") <= limit)
     lhs = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(len(cols) - 1)),
                     lambda i: F.when(F.col("lhs_mask").bitwiseAND(bit_col(i)) != 0,

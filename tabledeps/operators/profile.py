@@ -171,7 +171,8 @@ def subset_cardinalities(
     """Exact distinct tuple counts for many column sets in one aggregation.
 
     One grouping set per column set; ``grouping_id`` tells the sets apart,
-    so NULL values never mix with absent columns.  ``by`` columns are part
+    so NULL values never mix with absent columns.  A set given twice, in any
+    order of its columns, is counted once.  ``by`` columns are part
     of every set, giving counts per ``by`` value.  Returns
     ``(*by, attrs array<string>, n_classes bigint)``; ``attrs`` follows the
     order of ``cols``.
@@ -193,9 +194,10 @@ def subset_cardinalities(
         present = {pos[c] for c in by + list(s)}
         g = sum(1 << (width - 1 - p) for p in range(width) if p not in present)
         gid_of[g] = sorted(set(s), key=lambda c: pos[c])
+    # Spark computes a grouping set as often as it is listed.
     counts = (
         df.select(*grouping)
-        .groupingSets([by + list(s) for s in sets], *grouping)
+        .groupingSets([by + s for s in gid_of.values()], *grouping)
         .agg(F.grouping_id().alias("_g"))
         .groupBy("_g", *by)
         .agg(F.count(F.lit(1)).alias("n_classes"))

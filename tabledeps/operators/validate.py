@@ -167,22 +167,25 @@ def fd_error_g3(df: DataFrame, claims: Sequence[tuple[object, Sequence[str], Seq
         .groupingSets(list(sets.values()), *cols)
         .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("_n"))
     )
-    parts = []
     total = df.count()
-    for cid, x, r in claims:
-        g = gid(x + r)
-        per_lhs = (
-            counts.where(F.col("_g") == F.lit(g))
-            .groupBy(*x)
-            .agg(F.max("_n").alias("_m"), F.sum("_n").alias("_s"))
-        )
-        parts.append(
-            per_lhs.agg(F.coalesce(F.sum(F.col("_s") - F.col("_m")), F.lit(0)).cast("long").alias("n_removed"))
-            .select(F.lit(cid).cast("long").alias("claim_id"), "n_removed")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    # Each count goes to the claims on its column set and is regrouped there by their left sides.
+    of_set: dict[int, list[int]] = {}
+    for k, (_, x, r) in enumerate(claims):
+        of_set.setdefault(gid(x + r), []).append(k)
+    ks = F.create_map(*[v for g, k in of_set.items() for v in (F.lit(g).cast("long"), F.array(*map(F.lit, k)))])
+    tagged = counts.withColumn("_k", F.explode(F.element_at(ks, F.col("_g").cast("long"))))
+    lhs = [F.when(F.col("_k").isin([k for k, (_, x, _) in enumerate(claims) if c in x]), F.col(c)).alias(f"_l{i}") for i, c in enumerate(cols)]
+    removed = (
+        tagged.select("_k", "_n", *lhs)
+        .groupBy("_k", *[f"_l{i}" for i in range(width)])
+        .agg(F.max("_n").alias("_m"), F.sum("_n").alias("_s"))
+        .groupBy("_k")
+        .agg(F.sum(F.col("_s") - F.col("_m")).alias("_r"))
+    )
+    ids = df.sparkSession.createDataFrame([(k, cid) for k, (cid, _, _) in enumerate(claims)], "_k int, claim_id bigint")
+    out = F.broadcast(ids).join(removed, "_k", "left").select(
+        "claim_id", F.coalesce("_r", F.lit(0)).cast("long").alias("n_removed")
+    )
     return out.select(
         "claim_id",
         F.lit(total).cast("long").alias("n_rows"),

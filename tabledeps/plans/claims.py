@@ -8,6 +8,7 @@ aggregation over the data for all claims at once.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tabledeps.functions.masks import bit, not_bits
 from tabledeps.functions.names import checkable, resolve_claims
 from tabledeps.operators.fdsets import fd_minimize
+from tabledeps.operators.profile import subset_cardinalities
 from tabledeps.operators.validate import fd_error_g3, set_cardinalities
 from tabledeps.sources import report
 
@@ -82,17 +84,21 @@ def daily_verdicts(df: DataFrame, resolved: DataFrame, day: Column) -> DataFrame
     """Per claim and day: rows that day and whether the claim holds on them."""
     spark = df.sparkSession
     todo = checkable(resolved)
+    if not todo:
+        return spark.createDataFrame([], "claim_id bigint, day date, n_rows bigint, holds boolean")
     keyed = df.select("*", day.alias("_day"))
-    sets = [x for _, x, _ in todo] + [x + r for _, x, r in todo]
-    card = set_cardinalities(keyed, sets, by=["_day"])
-    per_day = keyed.groupBy("_day").agg(F.count(F.lit(1)).alias("n_rows")).collect()
-    rows = []
-    for r in per_day:
-        d = r["_day"]
-        for cid, x, rhs in todo:
-            a, b = card[((d,), frozenset(x))], card[((d,), frozenset(x + rhs))]
-            rows.append((cid, d, int(r["n_rows"]), a == b))
-    return spark.createDataFrame(rows, "claim_id bigint, day date, n_rows bigint, holds boolean")
+    order = list(df.columns).index
+    sides = [(cid, sorted(set(s), key=order)) for cid, x, r in todo for s in (x, x + r)]
+    cols = sorted({c for _, s in sides for c in s}, key=order)
+    counts = subset_cardinalities(keyed, cols, sets=[s for _, s in sides], by=["_day"])
+    wanted = spark.createDataFrame(sides, "claim_id bigint, attrs array<string>")
+    verdicts = (
+        counts.join(F.broadcast(wanted), "attrs")
+        .groupBy("claim_id", "_day")
+        .agg((F.min("n_classes") == F.max("n_classes")).alias("holds"))
+    )
+    per_day = keyed.groupBy(F.col("_day").alias("day")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return verdicts.join(per_day, F.col("_day").eqNullSafe(F.col("day"))).select("claim_id", "day", "n_rows", "holds")
 
 
 def claims_g3(df: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -168,7 +174,8 @@ def upsert_verdicts(spark: SparkSession, verdicts: DataFrame, table: str, checke
     current = read_versioned(spark, table)
     merged = fresh if current is None else current.join(fresh.select("claim_id"), "claim_id", "left_anti").unionByName(fresh)
     version = (latest_version(spark, table) or 0) + 1
-    folder = f"{table.rstrip('/')}/v{version:08d}"
+    # A stopped attempt may have left its folder, so each has a name of its own.
+    folder = f"{table.rstrip('/')}/v{version:08d}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(folder)
     report.write_text_file(spark, f"{table.rstrip('/')}/_commits/{version:08d}", folder)
     return spark.read.parquet(folder)

@@ -137,12 +137,29 @@ def identity_fds_by_half(spark: SparkSession, tables: str) -> DataFrame:
     df = _halves(hits(spark, tables))
     res = run_search(df, IDENTITY, slice_cols=["_half"])
     found = {key[0]: set(lat.minimal_fds()) for key, lat in res.lattices.items()}
-    first, second = found.get("first", set()), found.get("second", set())
+    # In a half without rows every dependency holds, the smallest left sides minimally.
+    every = {(1 << b, a) for a in range(len(IDENTITY)) for b in range(len(IDENTITY)) if a != b}
+    first, second = found.get("first", every), found.get("second", every)
     rows = [(names_of(x, IDENTITY), IDENTITY[a], "first") for x, a in sorted(first - second)]
     rows += [(names_of(x, IDENTITY), IDENTITY[a], "second") for x, a in sorted(second - first)]
     return spark.createDataFrame(rows, "lhs array<string>, rhs string, only_in string")
 
 
+def signal_minimal_fds(spark: SparkSession, tables: str) -> DataFrame:
+    """Minimal FDs of the detector readings, whose columns hold NULL, NaN and both zeros."""
+    return discover.fd_discover(table(spark, tables, "hit_signals"))
+
+
+def pilot_fds_broken(spark: SparkSession, tables: str) -> DataFrame:
+    """Minimal FDs of the trial capture that fail in the full hit table."""
+    return discover.fds_broken_in(table(spark, tables, "pilot_hits"), hits(spark, tables))
+
+
+def fds_within_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Minimal FDs that hold within every country but not across all hits."""
+    return discover.conditional_fds(hits(spark, tables), "country")
+
+
 def approx_identity_fds(spark: SparkSession, tables: str) -> DataFrame:
     """Minimal identity FDs that hold after deleting at most 1% of rows."""
     return lattice.approx_fd_discover(hits(spark, tables), IDENTITY, 0.01)
@@ -431,9 +448,13 @@ def log_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     return delimited.file_audit(log_lines(spark, tables), feed.header_of(fields), len(fields))
 
 
-def log_typed(spark: SparkSession, tables: str) -> DataFrame:
-    kept, _ = feed.typed_scan(log_lines(spark, tables), _feed_fields(spark, tables))
-    return kept
+def log_typed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The log as typed rows, written to ``output`` (kept/ and rejected/) and read back."""
+    output = output or f"{report.scratch_dir(spark, 'typed')}/out"
+    kept, rejected = feed.typed_scan(log_lines(spark, tables), _feed_fields(spark, tables))
+    kept.write.parquet(f"{output}/kept")
+    rejected.write.parquet(f"{output}/rejected")
+    return spark.read.schema(kept.schema).parquet(f"{output}/kept")
 
 
 def log_text_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -448,7 +469,10 @@ def log_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def log_typed_job(spark: SparkSession, tables: str) -> DataFrame:
-    return jobs.typed_text_job(spark, log_lines(spark, tables), _feed_fields(spark, tables))
+    """Minimal FDs of the typed log, which is parsed once; the report is a text file."""
+    out = f"{report.scratch_dir(spark, 'report')}/out"
+    jobs.table_job(spark, log_typed(spark, tables).drop("line_id"), out)
+    return report.read_report(spark, out)
 
 
 def hits_table_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -466,9 +490,9 @@ def hits_resumable_job(spark: SparkSession, tables: str) -> DataFrame:
 def hits_joined_job(spark: SparkSession, tables: str) -> DataFrame:
     cols = ["facts.bot_id", "facts.bot_name", "facts.operator", "dimension.category", "dimension.verified",
             "facts.method", "facts.status", "facts.verdict"]
-    return jobs.joined_job(spark, hits(spark, tables), table(spark, tables, "crawlers"), "bot_id", cols)
-
-
+    out = f"{report.scratch_dir(spark, 'report')}/out"
+    jobs.joined_job(spark, hits(spark, tables), table(spark, tables, "crawlers"), "bot_id", cols, output=out)
+    return report.read_report(spark, out)
 
 
 # Streams

@@ -54,9 +54,13 @@ def write_text_file(spark: SparkSession, p: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(_path(spark, p)):
-        fs.delete(_path(spark, p), False)
-    fs.rename(_path(spark, tmp), _path(spark, p))
+    # One step replaces the old file, so a stop never leaves neither of them.
+    hadoop = _jvm(spark).org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.valueOf("OVERWRITE")
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(_path(spark, tmp)), fs.makeQualified(_path(spark, p)), options)
 
 
 def read_text_file(spark: SparkSession, p: str) -> str | None:
@@ -114,17 +118,23 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return p
 
 
-def write_report(lines: DataFrame, path: str) -> None:
+INPUT_FILE = "_input"
+
+
+def write_report(lines: DataFrame, path: str, input_fingerprint: str | None = None) -> None:
     """Write report lines as one sorted text file in the new folder ``path``.
 
     Fails when ``path`` exists.  The report goes to a staging folder beside
-    ``path`` and is renamed into place once complete.
+    ``path`` and is renamed into place once complete, together with the
+    fingerprint of its input if one is given.
     """
     spark = lines.sparkSession
     if exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     lines.select("line").repartition(1).sortWithinPartitions("line").write.mode("errorifexists").text(staging)
+    if input_fingerprint is not None:
+        write_text_file(spark, f"{staging}/{INPUT_FILE}", input_fingerprint)
     if exists(spark, path):
         delete_own(spark, staging)
         raise FileExistsError(f"output folder already exists: {path}")
