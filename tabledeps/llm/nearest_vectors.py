@@ -136,8 +136,8 @@ def nearest_vectors(
     def search(asked: pa.Table, posted: pa.Table) -> pa.Table:
         found: list[tuple] = []
         if asked.num_rows and posted.num_rows:
-            ids = posted["id"].combine_chunks().to_numpy()
-            x, q = _matrix(posted["vector"].combine_chunks()), _matrix(asked["vector"].combine_chunks())
+            ids, first = np.unique(posted["id"].to_numpy(), return_index=True)
+            x, q = _matrix(posted["vector"].combine_chunks())[first], _matrix(asked["vector"].combine_chunks())
             length, q_length = np.sqrt((x * x).sum(1)), np.sqrt((q * q).sum(1))
             rough = (q / q_length[:, None]) @ (x / length[:, None]).T
             for i, query in enumerate(asked["id"].to_pylist()):
