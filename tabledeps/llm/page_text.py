@@ -19,7 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabledeps.llm.workspace import save
+
 MIN_PAGES = 10
+BROADCAST_ELEMENTS = 1_000_000
+HOST_PARTS = 64
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -154,7 +158,14 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    joined = pages.join(site_templates(pages, min_pages), "host", "left")
+    templates = save(site_templates(pages, min_pages), "templates")
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_ELEMENTS:
+        joined = pages.join(F.broadcast(templates), "host", "left")
+    else:
+        # Pages of a large host go to several tasks, each with a copy of its template.
+        part = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+        pages = pages.withColumn("part", F.pmod(F.xxhash64("html", "page_id"), F.lit(HOST_PARTS)).cast("int"))
+        joined = pages.join(templates.withColumn("part", part), ["host", "part"], "left")
     return joined.select("page_id", "url", "html", "template").mapInArrow(extract, f"page_id {kind}, url string, text string")
 
 
