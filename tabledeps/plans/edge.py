@@ -458,7 +458,7 @@ def log_typed(spark: SparkSession, tables: str, output: str | None = None) -> Da
 
 
 def log_text_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The original text job on the log lines, width 15 (fails on short lines)."""
+    """The text job on the log lines, width 15 (fails on short lines)."""
     return jobs.text_job(spark, log_lines(spark, tables), width=FEED_WIDTH)
 
 
