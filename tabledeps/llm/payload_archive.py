@@ -9,6 +9,7 @@ again by joining the two; a payload whose bytes don't have its digest is an erro
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,10 @@ def _page_payload() -> Column:
     return F.encode(F.coalesce("html", F.lit("")), "UTF-8")
 
 
-def page_records(pages: DataFrame) -> DataFrame:
+def page_records(pages: DataFrame, captured: datetime | None = None) -> DataFrame:
     """A WARC record for every row of ``pages`` (``page_id, url, html``): ``header`` and payload ``digest``.
 
+    ``captured`` is the time that the records name, by default the present.
     Of pages with the same payload of at least 1000 bytes the one with the
     largest id is a response and the others are revisits of it.  Null html is
     an empty payload, a null url an empty target.  A page without an id is a
@@ -83,13 +85,16 @@ def page_records(pages: DataFrame) -> DataFrame:
     large = rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
     rows = rows.join(large.agg(F.max("page_id").alias("first_id")), "digest", "left")
     revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
+    captured = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc)
     fields = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", _page_uri(F.col("page_id"))),
+        ("WARC-Date", F.lit(captured.strftime("%Y-%m-%dT%H:%M:%SZ"))),
         ("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", "")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         ("WARC-Refers-To", F.when(revisit, _page_uri(F.col("first_id")))),
         ("WARC-Profile", F.when(revisit, _PROFILE)),
+        ("Content-Type", F.when(~revisit, "text/html; charset=UTF-8")),
         ("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("size")).cast("string")),
     ]
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields]

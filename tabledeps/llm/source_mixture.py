@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_SOURCES = 10_000
+SOURCE_PARTS = 64
 
 
 def balanced_weights(docs: DataFrame, exponent: float = 0.5, source_col: str = "source") -> DataFrame:
@@ -23,23 +24,21 @@ def balanced_weights(docs: DataFrame, exponent: float = 0.5, source_col: str = "
     return sizes.select("source", F.pow(F.col("n").cast("double"), exponent).alias("weight"))
 
 
-def _cumulative(mean: Column) -> Column:
-    """P(count <= k) for k = 0, 1, ... up to where the rest is below double precision."""
+def poisson_count(mean: Column, chance: Column) -> Column:
+    """The number of ``k`` with P(count <= k) at most ``chance``, which is Poisson-distributed for a uniform ``chance``."""
     last = F.ceil(mean + 12 * F.sqrt(mean) + 30).cast("int")
-    start = F.struct(
-        (-mean).alias("log_p"), F.exp(-mean).alias("sum"), F.array(F.exp(-mean)).alias("sums")
-    )
+    start = F.struct((-mean).alias("log_p"), F.exp(-mean).alias("sum"), (F.exp(-mean) <= chance).cast("int").alias("count"))
 
     def step(state: Column, k: Column) -> Column:
         log_p = state["log_p"] + F.log(mean) - F.log(k.cast("double"))
         total = state["sum"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("sum"), F.concat(state["sums"], F.array(total)).alias("sums"))
+        return F.struct(log_p.alias("log_p"), total.alias("sum"), (state["count"] + (total <= chance).cast("int")).alias("count"))
 
-    return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["sums"])
+    return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["count"])
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame, size: float | None = None, source_col: str = "source") -> DataFrame:
-    """Mean repetitions of a document by source: ``source, mean, cumulative``.
+    """Mean repetitions of a document by source: ``source, mean``.
 
     ``weights`` holds ``source, weight``.  ``size`` is the expected number of
     rows of the mixture, by default that of ``docs``.  Sources without a
@@ -51,7 +50,7 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, size: float | None = N
     totals = known.agg(F.sum("weight").alias("all_weight")).first()
     size = docs.count() if size is None else size
     mean = F.col("weight") / F.lit(float(totals["all_weight"] or 1)) * F.lit(float(size)) / F.col("n")
-    return known.select("source", mean.alias("mean")).withColumn("cumulative", _cumulative(F.col("mean")))
+    return known.select("source", mean.alias("mean"))
 
 
 def mix_sources(
@@ -64,17 +63,19 @@ def mix_sources(
     repeat equally often.  An empty table gives an empty mixture.  A column
     ``copy`` of ``docs`` is replaced.
     """
-    rates = repetition_rates(docs, weights, size, source_col).select(
-        F.col("source").alias("_source"), F.col("cumulative").alias("_cumulative")
-    )
-    if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
+    rates = repetition_rates(docs, weights, size, source_col).select(F.col("source").alias("_source"), F.col("mean").alias("_mean"))
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    chance = F.shiftrightunsigned(key, 11) / F.lit(float(1 << 53))
-    rows = docs.drop("copy").withColumns({"_key": key, "_chance": chance})
-    rows = rows.join(rates, rows[source_col].eqNullSafe(rates["_source"]))
-    count = F.size(F.filter("_cumulative", lambda p: p <= F.col("_chance")))
-    repeated = rows.withColumn("_count", count).where("_count > 0").drop("_cumulative", "_source", "_chance")
+    rows = docs.drop("copy").withColumn("_key", key)
+    same = rows[source_col].eqNullSafe(rates["_source"])
+    if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
+        rows = rows.join(F.broadcast(rates), same)
+    else:
+        # Documents of a large source go to several tasks, each with a copy of its rate.
+        rates = rates.withColumn("_copy_part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+        rows = rows.withColumn("_part", F.pmod("_key", F.lit(SOURCE_PARTS)).cast("int"))
+        rows = rows.join(rates, same & (F.col("_part") == F.col("_copy_part"))).drop("_part", "_copy_part")
+    chance = F.shiftrightunsigned("_key", 11) / F.lit(float(1 << 53))
+    repeated = rows.withColumn("_count", poisson_count(F.col("_mean"), chance)).where("_count > 0").drop("_mean", "_source")
     repeated = repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count")))).drop("_count")
     order = F.xxhash64("_key", "copy")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

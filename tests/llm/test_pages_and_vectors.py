@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -67,6 +68,8 @@ def test_archive_returns_every_record_byte_for_byte(spark, scratch):
         header, _, content = record.partition(b"\r\n\r\n")
         assert content == (b"" if revisit else payload) + b"\r\n\r\n"
         assert f"sha1:{hashlib.sha1(payload).hexdigest()}".encode() in header
+        assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", header)
+        assert (b"\r\nContent-Type: text/html" in header) != revisit
         assert f"Content-Length: {0 if revisit else len(payload)}".encode() in header
 
 

@@ -152,6 +152,25 @@ def test_mixture_repeats_documents_at_the_rate_of_their_source(spark):
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, source_mixture.mix_sources(docs.repartition(3), weights, size=20_000).collect()), key=str)
 
 
+def test_mixture_of_more_sources_than_are_broadcast(spark, monkeypatch):
+    docs = spark.range(3_000).selectExpr("id as doc_id", "'t' as text", "if(id % 3 = 0, null, cast(id % 7 as string)) as source")
+    want = sorted(map(tuple, source_mixture.mix_sources(docs, source_mixture.balanced_weights(docs)).collect()), key=str)
+    monkeypatch.setattr(source_mixture, "BROADCAST_SOURCES", -1)
+    assert sorted(map(tuple, source_mixture.mix_sources(docs, source_mixture.balanced_weights(docs)).collect()), key=str) == want
+
+
+@pytest.mark.parametrize("mean", [0.01, 3.0, 900.0, 20_000.0])
+def test_counts_invert_the_poisson_distribution(spark, mean):
+    chances = [0.0, 0.1, 0.5, 0.9, 1 - 2.0**-53]
+    rows = spark.createDataFrame([(mean, c) for c in chances], "mean double, chance double")
+    got = {r["chance"]: r["n"] for r in rows.select("chance", source_mixture.poisson_count(F.col("mean"), F.col("chance")).alias("n")).collect()}
+    logs = np.cumsum([-mean, *(math.log(mean / k) for k in range(1, int(2 * mean + 50)))])
+    below = np.cumsum(np.exp(logs))
+    for chance in chances[:-1]:
+        assert abs(got[chance] - int((below <= chance).sum())) <= (chance > 0 and mean > 100)
+    assert mean <= got[chances[-1]] <= mean + 12 * math.sqrt(mean) + 32
+
+
 def test_quality_rules_hold_on_documents_not_learnt_from(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
