@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabledeps.functions.masks import bit, bit_col, names_of, not_bits, popcount, positions
 from tabledeps.operators.fdsets import fd_minimize
 
-# 2^n grouping sets are aggregated at once.
+# g3 errors aggregate 2^n grouping sets in one plan.
 MAX_LATTICE_COLUMNS = 12
 
+# Column sets counted in one aggregation for the agree sets.
+_SETS_PER_JOB = 1024
+
 # A column whose repeated values cover at most this share of the rows gets
 # its pairs counted on those rows alone.
 _STRIPPED_SHARE = 0.5
@@ -44,41 +48,34 @@ def agree_sets(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     equal on exactly ``S`` are then ``E(S) = sum over T ⊇ S of
     (-1)^{|T|-|S|} N(T)`` (Möbius inversion), and ``S`` is an agree set iff
     ``E(S) > 0``.  Group counts are summed as decimals, so no count overflows.
+
+    All ``2^n`` column sets are counted, in batches, so every further column
+    doubles the work.
     """
     names = list(cols)
-    _check(names)
     n = len(names)
     spark = df.sparkSession
     cols = [f"_c{i}" for i in range(n)]
-    distinct = df.select(*[F.col(c).alias(a) for c, a in zip(names, cols)]).distinct()
-    masks = list(range(1, 1 << n))
-    gid_to_mask = {_gid(n, m): m for m in masks}
-    pairs = (
-        distinct.groupingSets([names_of(m, cols) for m in masks], *cols)
-        .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).cast("decimal(38,0)").alias("_c"))
-        .groupBy("_g")
-        .agg(F.sum(F.col("_c") * (F.col("_c") - 1)).alias("_p"))
-        .collect()
-    )
+    distinct = df.select(*[F.col(c).alias(a) for c, a in zip(names, cols)]).distinct().persist()
     d = distinct.count()
-    total = {0: d * (d - 1)}
-    for m in masks:
-        total[m] = 0
-    for r in pairs:
-        total[gid_to_mask[int(r["_g"])]] = int(r["_p"])
-    out = []
-    for s in range(1 << n):
-        e = 0
-        rest = ((1 << n) - 1) & ~s
-        t = rest
-        while True:
-            sign = -1 if popcount(t) % 2 else 1
-            e += sign * total[s | t]
-            if t == 0:
-                break
-            t = (t - 1) & rest
-        if e > 0:
-            out.append((names_of(s, names),))
+    pairs = np.zeros(1 << n, dtype=object)
+    pairs[0] = d * (d - 1)
+    for low in range(1, 1 << n, _SETS_PER_JOB):
+        masks = range(low, min(low + _SETS_PER_JOB, 1 << n))
+        gid_to_mask = {_gid(n, m): m for m in masks}
+        counted = (
+            distinct.groupingSets([names_of(m, cols) for m in masks], *cols)
+            .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).cast("decimal(38,0)").alias("_c"))
+            .groupBy("_g")
+            .agg(F.sum(F.col("_c") * (F.col("_c") - 1)).alias("_p"))
+        )
+        for r in counted.collect():
+            pairs[gid_to_mask[int(r["_g"])]] = int(r["_p"])
+    distinct.unpersist()
+    for i in range(n):
+        halves = pairs.reshape(-1, 2, 1 << i)
+        halves[:, 0] -= halves[:, 1]
+    out = [(names_of(int(s), names),) for s in np.flatnonzero(pairs > 0)]
     return spark.createDataFrame(out, "attrs array<string>")
 
 

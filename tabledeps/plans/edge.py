@@ -86,15 +86,7 @@ def identity_refuted_by_half(spark: SparkSession, tables: str) -> DataFrame:
     df = _halves(hits(spark, tables))
     res = run_search(df, IDENTITY, slice_cols=["_half"])
     parts = [discover.fd_refuted_from(res, spark, key) for key in res.lattices]
-    return fd_merge_refutations(*parts)
-
-
-def fd_merge_refutations(*fd_tables: DataFrame) -> DataFrame:
-    """Unite refutations found on separate slices (sound; complete only for slices by lhs)."""
-    out = fd_tables[0]
-    for t in fd_tables[1:]:
-        out = out.unionByName(t)
-    return out.distinct()
+    return fdsets.fd_merge_refutations(*parts)
 
 
 def identity_negative_border(spark: SparkSession, tables: str) -> DataFrame:
