@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import unicodedata
 
 import pytest
 
@@ -116,6 +117,42 @@ def test_typed_log_writes_kept_and_rejected_lines(spark, tables, scratch):
     assert kept.count() + rejected.count() == edge.log_lines(spark, tables).count()
 
 
+def test_streamed_claims_are_judged_by_the_hour(spark, tables, hits, stated, scratch):
+    hours = collections.defaultdict(list)
+    for r in hits:
+        hours[r["ts"].replace(minute=0, second=0, microsecond=0)].append(r)
+    want = {(cid, h, len(rows), holds(rows, lhs, rhs)) for h, rows in hours.items() for cid, lhs, rhs in stated}
+    for _ in range(2):
+        got = edge.streamed_claim_windows(spark, tables, f"{scratch}/windows").select("claim_id", "window_start", "n_rows", "holds")
+        assert {tuple(r) for r in got.collect()} == want
+
+
+def test_streamed_log_lines_are_set_aside_once(spark, tables, scratch):
+    header = ",".join(r["name"] for r in edge.table(spark, tables, "feed_columns").where("feed = 'botlog_v2'").orderBy("col_pos").collect())
+    want, lines = set(), edge.log_lines(spark, tables).collect()
+    for r in lines:
+        line = r["line"].removesuffix("\r")
+        n = line.count(",") + 1
+        if line == header or n != 15:
+            want.add((r["line_id"], r["src_file"], r["line_no"], n, "header" if line == header else "short" if n < 15 else "long"))
+    for _ in range(2):
+        got = edge.streamed_quarantine(spark, tables, scratch).select("line_id", "src_file", "line_no", "n_fields", "reason")
+        assert sorted(map(tuple, got.collect())) == sorted(want)
+        assert spark.read.parquet(f"{scratch}/out/kept").count() == len(lines) - len(want)
+
+
+def test_name_conflicts_that_remain_after_normalising(spark, tables, hits):
+    names, rows = collections.defaultdict(set), collections.Counter()
+    for r in hits:
+        if r["bot_id"] is not None:
+            names[r["bot_id"]].add(r["bot_name"])
+            rows[r["bot_id"]] += 1
+    normal = lambda s: s and unicodedata.normalize("NFC", s).strip().casefold()
+    want = {(b, len({normal(s) for s in n}), len(n), rows[b]) for b, n in names.items() if len({normal(s) for s in n}) > 1}
+    got = edge.bot_name_violations_normalized(spark, tables).select("bot_id", "n_normal_values", "n_raw_values", "n_rows")
+    assert {tuple(r) for r in got.collect()} == want
+
+
 def test_repeated_column_sets_count_once(spark):
     df = spark.createDataFrame([(1, 1), (1, 2), (2, 2)], "a int, b int")
     got = profile.subset_cardinalities(df, ["a", "b"], sets=[["a", "b"], ["b", "a"], ["a"], ["a"]])
