@@ -134,12 +134,21 @@ def _clusters(lists: DataFrame) -> DataFrame:
 
 
 def _pairs_across(lists: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: documents of different clusters that share a list and may be similar enough."""
+    """``a, b``: documents of different clusters that share a list and may be similar enough.
+
+    The clusters of a list are paired first, smaller ones in front, so that
+    documents of one cluster never meet and large clusters come in last.
+    """
     posts = lists.join(clusters, "id").withColumn("key", F.explode("keys")).drop("keys")
-    near = (F.col("a.id") < F.col("b.id")) & (F.col("a.center") != F.col("b.center")) & (_agreement("a", "b") >= LIKELY)
-    near &= 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
-    pairs = posts.alias("a").join(posts.alias("b"), (F.col("a.key") == F.col("b.key")) & near)
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    mixed = posts.groupBy("key").agg(F.min("center").alias("low"), F.max("center").alias("high")).where("low < high")
+    posts = save(posts.join(mixed.select("key"), "key", "left_semi"), "postings")
+    held = posts.groupBy("key", "center").count()
+    one, two = (held.select("key", F.col("center").alias(name), F.struct("count", "center").alias(f"size_{name}")) for name in ("one", "two"))
+    met = one.join(two, "key").where("size_one < size_two").select("key", "one", "two").alias("m")
+    near = (_agreement("a", "b") >= LIKELY) & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+    pairs = met.join(posts.alias("a"), (F.col("m.key") == F.col("a.key")) & (F.col("m.one") == F.col("a.center")))
+    pairs = pairs.join(posts.alias("b"), (F.col("m.key") == F.col("b.key")) & (F.col("m.two") == F.col("b.center")) & near)
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -193,42 +202,64 @@ def _tree(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return out
 
 
-_LINK = "a long, b long, center long, apart boolean"
+_LINK = "a long, b long, center long, blocks int"
+
+
+def _block_pairs(tied: DataFrame) -> DataFrame:
+    """``id, center, one, two``: blocks in which documents of a cluster meet all that they aren't tied to.
+
+    ``tied`` has ``id, center, root``.  The largest group with one root needs no
+    comparison within; every other document meets the whole cluster.
+    """
+    groups = tied.groupBy("center", "root").count()
+    largest = groups.groupBy("center").agg(F.max(F.struct("count", "root")).alias("top"), F.sum("count").alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK_ROWS).cast("int")
+    largest = largest.where("n > top.count").select(
+        "center", F.col("top.root").alias("main"), blocks(F.col("n") - F.col("top.count")).alias("outer"), blocks(F.col("top.count")).alias("inner")
+    )
+    docs, outside = tied.join(largest, "center"), F.col("root") != F.col("main")
+    place = F.when(outside, F.pmod(F.xxhash64("id"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("id"), "inner"))
+    others = F.sequence(F.lit(0), F.col("outer") - 1 + F.when(outside, F.col("inner")).otherwise(0))
+    docs = docs.withColumn("block", place.cast("int")).withColumn("other", F.explode(others)).where("block <> other")
+    return docs.select("id", "center", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
 
 
 def _link_within(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that join the similar documents of each cluster.
 
-    A large cluster is cut into blocks, each with the center.  Documents that
-    their block doesn't tie to the center are compared with all other blocks.
+    A large cluster is cut into blocks, and each block ties its documents to
+    roots.  The roots are compared in new blocks for as long as that halves
+    them.  Documents still apart then meet the others in pairs of blocks, so
+    no task gets more than two blocks, however large the cluster is.
     """
 
     def compare(rows: pa.Table) -> pa.Table:
         ids = rows["id"].to_numpy()
         roots = _tree(ids, _similar([pk.unpack_keys(s) for s in rows["shingles"].to_pylist()], percent))
-        center = rows["center"][0].as_py()
-        apart = (roots != roots[ids == center][0]) if (ids == center).any() else np.ones(len(ids), dtype=bool)
-        return pa.table({"a": ids, "b": roots, "center": rows["center"], "apart": apart})
-
-    def compare_apart(rows: pa.Table) -> pa.Table:
-        outside = rows["apart"].to_numpy()
-        linked = _similar([pk.unpack_keys(s) for s in rows["shingles"].to_pylist()], percent)
-        linked &= outside[:, None] | outside
-        ids = rows["id"].to_numpy()
-        return pa.table({"a": ids, "b": _tree(ids, linked), "center": rows["center"], "apart": outside})
-
-    sizes = clusters.groupBy("center").count().where("count > 1")
-    blocks = sizes.select("center", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = clusters.join(blocks, "center").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    heads = members.where("id = center").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.where("id <> center").unionByName(heads)
-    first = save(members.join(sets, "id").groupBy("center", "block").applyInArrow(compare, _LINK), "within")
-    apart = first.where("apart").select(F.col("a").alias("id"), "center").join(blocks.where("blocks > 1"), "center")
-    apart = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("apart", F.lit(True))
-    others = members.where("blocks > 1").join(apart.select("id", "center", "block"), ["id", "center", "block"], "left_anti")
-    both = others.withColumn("apart", F.lit(False)).unionByName(apart).join(sets, "id")
-    second = both.groupBy("center", "block").applyInArrow(compare_apart, _LINK)
-    return first.unionByName(second).where("a <> b").select("a", "b")
+        return pa.table({"a": ids, "b": roots, "center": rows["center"], "blocks": rows["blocks"]})
+
+    left, links, tied = clusters, None, None
+    while True:
+        sizes = left.groupBy("center").count().where("count > 1")
+        blocks = sizes.select("center", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
+        members = left.join(blocks, "center").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        found = save(members.join(sets, "id").groupBy("center", "block").applyInArrow(compare, _LINK), "within")
+        links = found if links is None else links.unionByName(found)
+        large = found.where("blocks > 1")
+        if tied is None:
+            tied = large.select(F.col("a").alias("id"), "center", F.col("b").alias("root"))
+            if tied.isEmpty():
+                return links.where("a <> b").select("a", "b")
+        else:
+            new = found.select(F.col("a").alias("root"), "center", F.col("b").alias("new"))
+            tied = save(tied.join(new, ["root", "center"], "left").select("id", "center", F.coalesce("new", "root").alias("root")), "tied")
+        fewer = large.groupBy("center").agg(F.count_distinct("b").alias("roots"), F.count(F.lit(1)).alias("n")).where("2 * roots <= n")
+        left = save(large.join(fewer, "center", "left_semi").select(F.col("b").alias("id"), "center").distinct(), "roots")
+        if left.isEmpty():
+            break
+    apart = _block_pairs(tied).withColumn("blocks", F.lit(2)).join(sets, "id")
+    links = links.unionByName(apart.groupBy("center", "one", "two").applyInArrow(compare, _LINK))
+    return links.where("a <> b").select("a", "b")
 
 
 def _link_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -68,6 +68,28 @@ def test_large_cluster_is_linked_in_blocks(spark, texts, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == plain.near_groups(texts, 2)
 
 
+def test_no_task_compares_a_whole_cluster(spark, monkeypatch):
+    # Made-up texts: near copies whose smallest look-alike is an older revision that shares half of their word pairs.
+    pick = random.Random(3)
+    base = [f"w{pick.randrange(5000)}" for _ in range(400)]
+    rows = [(0, " ".join([*base[:270], *(f"old{i}" for i in range(130))]))]
+    for i in range(1, 121):
+        copy = list(base)
+        for at in pick.sample(range(400), 3):
+            copy[at] = f"new{i}"
+        rows.append((i, " ".join(copy)))
+    similar = near_duplicates._similar
+
+    def bounded(sets, percent):
+        assert len(sets) <= 60
+        return similar(sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(near_duplicates, "_similar", bounded)
+    got = near_duplicates.near_duplicates(documents(spark, rows), width=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: min(i, 1) for i, _ in rows}
+
+
 def test_katz_scores_match_plain_counts_and_sum_to_one(spark, texts):
     rows = [(i, t, i % 4 != 0) for i, t in texts]
     want, sums = plain.katz_scores(rows, katz_model.discounts)
