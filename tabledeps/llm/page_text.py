@@ -5,7 +5,8 @@ per host.  An element that recurs on many pages of a host is part of the site's
 template and is deleted.  Elements that are furniture by their name or class
 (menus, footers, forms, comments) are deleted wherever they stand.  If a page
 marks its article, the text is that of the article; paragraphs and headings in
-it always stay, however often other pages repeat them.
+it always stay, however often other pages repeat them.  An element of either
+kind that holds a marked article is left out only if another article has text.
 """
 
 from __future__ import annotations
@@ -49,10 +50,11 @@ _FURNITURE_NAME = re.compile(
 
 
 class _Element:
-    __slots__ = ("name", "at", "part", "furniture", "text", "inside")
+    __slots__ = ("name", "at", "part", "furniture", "text", "inside", "holds")
 
     def __init__(self, name: str, at: int, part: int, furniture: bool, inside: bool):
         self.name, self.at, self.part, self.furniture, self.text, self.inside = name, at, part, furniture, False, inside
+        self.holds = name in ("article", "main")
 
 
 def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
@@ -60,6 +62,7 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
     parts: list[str] = []
     stack: list[_Element] = []
     articles: list[tuple[int, int, str]] = []
+    doubtful: list[tuple[int, int]] = []
     hashes: set[int] = set()
     last = depth = 0
 
@@ -68,6 +71,7 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
         element = stack.pop()
         if stack:
             stack[-1].text |= element.text or element.name in _TEXT
+            stack[-1].holds |= element.holds
         main = element.name in ("article", "main")
         depth -= main
         if element.name in _INLINE:
@@ -77,11 +81,11 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
             key = xxhash.xxh64_intdigest(page[element.at : end]) - (1 << 63)
             hashes.add(key)
             gone = gone or key in template
-        if gone:
+        if gone and element.holds:
+            doubtful.append((element.part, len(parts)))
+        elif gone:
             del parts[element.part :]
-            while articles and articles[-1][0] >= element.part:
-                articles.pop()
-        elif main:
+        if main:
             articles.append((element.part, len(parts), element.name))
         parts.append(" ")
 
@@ -116,26 +120,41 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
         parts.append(page[last:])
     while stack:
         close(len(page))
-    chosen = [a for a in articles if a[2] == "article"] or articles
-    outer = [a for a in chosen if not any(b is not a and b[0] <= a[0] and a[1] <= b[1] for b in chosen)]
-    if outer:
-        parts = [text for start, end, _ in sorted(outer) for text in (*parts[start:end], " ")]
-    return " ".join(html.unescape("".join(parts)).split()), hashes
+
+    def read(parts: list[str], articles: list[tuple[int, int, str]]) -> str:
+        chosen = [a for a in articles if a[2] == "article"] or articles
+        outer = [a for a in chosen if not any(b is not a and b[0] <= a[0] and a[1] <= b[1] for b in chosen)]
+        if outer:
+            parts = [text for start, end, _ in sorted(outer) for text in (*parts[start:end], " ")]
+        return " ".join(html.unescape("".join(parts)).split())
+
+    sure = [a for a in articles if not any(start <= a[0] and a[1] <= end for start, end in doubtful)]
+    if doubtful and sure:
+        rest = list(parts)
+        for start, end in doubtful:
+            rest[start:end] = [""] * (end - start)
+        text = read(rest, sure)
+        if text:
+            return text, hashes
+    return read(parts, articles), hashes
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host, template``: hashes of the elements that recur on at least ``min_pages`` pages of a host."""
+    """``host, template``: hashes of the elements that recur on at least ``min_pages`` different pages of a host."""
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, keys = [], []
+            hosts, keys, contents = [], [], []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = read_page(page or "")[1]
                 hosts += [host] * len(found)
                 keys += found
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64())], names=["host", "element"])
+                contents += [xxhash.xxh64_intdigest(page or "") - (1 << 63)] * len(found)
+            columns = [pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(contents, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "element", "content"])
 
-    counts = pages.select("host", "html").mapInArrow(elements, "host string, element long").groupBy("host", "element").count()
+    found = pages.select("host", "html").mapInArrow(elements, "host string, element long, content long")
+    counts = found.groupBy("host", "element").agg(F.count_distinct("content").alias("count"))
     return counts.where(F.col("count") >= min_pages).groupBy("host").agg(F.collect_list("element").alias("template"))
 
 
@@ -144,7 +163,8 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     Character references are decoded, and each run of white space becomes one
     space.  Null or empty html gives an empty text.  Pages with a null or
-    malformed url count as one host.  Repeated rows stay and count as pages.
+    malformed url count as one host.  Repeated rows stay; pages of a host with
+    the same html count as one.
     An empty table gives an empty result; other columns are ignored.
     """
 

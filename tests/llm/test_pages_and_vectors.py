@@ -37,6 +37,18 @@ def test_elements_repeated_on_a_site_are_deleted(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    bodies = ["<div id=page><article><p>marked</p></article></div>", "<div><p>plain</p></div>"]
+    pages = spark.createDataFrame([(i, "http://a.test/x", page(bodies[i % 2])) for i in range(40)], "page_id long, url string, html string")
+    assert {(r["page_id"] % 2, r["text"]) for r in page_text.main_text(pages).collect()} == {(0, "marked"), (1, "plain")}
+
+
+def test_element_around_the_article_stays():
+    body = "<form><article>story</article></form>"
+    assert page_text.read_page(page(body), frozenset(page_text.read_page(page(body))[1]))[0] == "story"
+    assert page_text.read_page(page("<article>story</article><aside><article>teaser</article></aside>"))[0] == "story"
+
+
 def test_templates_too_large_to_broadcast_give_the_same_text(spark, data_dir, monkeypatch):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     want = sorted(map(tuple, page_text.main_text(pages).collect()))
