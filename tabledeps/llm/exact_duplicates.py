@@ -13,9 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabledeps.llm.workspace import save
+
 QUOTIENT_BITS = 16
 _RUN = "quotient int, remainders array<long>, counts array<long>"
 _RUN_ARROW = pa.schema([("quotient", pa.int32()), ("remainders", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
@@ -72,10 +74,9 @@ def count_fingerprints(texts: DataFrame, fingerprint: Column) -> DataFrame:
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with ``text_sha256``, ``keep_id``, ``group_size`` and ``kept``.
 
-    Texts are equal when their characters are; null counts as empty.  The row
-    with the largest id stays.  Rows without an id stay only if no equal text
-    has one.  Repeated rows with the same id are one group, and all rows
-    that carry the id that stays are kept.  Columns of ``docs`` with the
+    Texts are equal when their characters are; null counts as empty.  One row
+    of each group stays, one with the largest id.  A row without an id stays
+    only if no equal text has one.  Columns of ``docs`` with the
     names of results are replaced.  An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -87,20 +88,28 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = (
         docs.select(F.col(id_col).alias("id"), text.alias("value"), F.xxhash64(text).alias("fingerprint"))
         .join(repeated, "fingerprint", "left_semi")
+        .groupBy("value", "id")
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select(F.sha2("value", 256).alias("text_sha256"), "keep_id", "group_size")
+        .agg(F.max(F.struct("id", "n")).alias("top"), F.sum("n").alias("group_size"))
+        .select(F.sha2("value", 256).alias("text_sha256"), F.col("top.id").alias("keep_id"), "group_size", F.col("top.n").alias("_ties"))
     )
+    groups = save(groups, "groups")
     rows = docs.drop("keep_id", "group_size", "kept", "text_sha256").withColumn("text_sha256", F.sha2(text, 256))
+    first = F.lit(True)
+    if not groups.where("_ties > 1").isEmpty():
+        same = Window.partitionBy("text_sha256", id_col).orderBy("text_sha256")
+        rows, first = rows.withColumn("_turn", F.row_number().over(same)), F.col("_turn") == 1
     joined = rows.join(groups, "text_sha256", "left")
     alone = F.col("group_size").isNull()
-    return joined.withColumns(
+    marked = joined.withColumns(
         {
             "keep_id": F.when(alone, F.col(id_col)).otherwise(F.col("keep_id")),
             "group_size": F.coalesce("group_size", F.lit(1).cast("long")),
-            "kept": F.when(alone, True).otherwise(F.col("keep_id").eqNullSafe(F.col(id_col))),
+            "kept": F.when(alone, True).otherwise(F.col("keep_id").eqNullSafe(F.col(id_col)) & first),
         }
     )
+    return marked.drop("_ties", "_turn")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -115,6 +115,12 @@ def test_exact_duplicates_keep_the_largest_id(spark, texts):
     assert {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) for r in out} == want
 
 
+def test_one_of_several_rows_with_the_same_id_and_text_stays(spark):
+    rows = [(7, "a"), (7, "a"), (3, "a"), (None, "b"), (None, "b"), (None, "c"), (2, "c"), (7, "d")]
+    left = exact_duplicates.drop_exact_duplicates(documents(spark, rows)).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in left) == [("a", 7), ("b", None), ("c", 2), ("d", 7)]
+
+
 def test_equal_fingerprints_of_different_texts_do_no_harm(spark, texts, monkeypatch):
     monkeypatch.setattr(exact_duplicates.F, "xxhash64", lambda *_: F.lit(7).cast("long"))
     left = exact_duplicates.drop_exact_duplicates(documents(spark, texts))
