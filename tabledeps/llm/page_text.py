@@ -42,13 +42,21 @@ _TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _FURNITURE_NAME = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notices?|comments?|disqus|sidebar|menu|nav"""
-    r"""|navbar|navigation|breadcrumbs?|footer|share|sharing|social|related|recommended|promo|newsletter|popup|modal|subscribe|login|complementary|contentinfo)(?![a-z])""",
+    r"(?:(?:site|page|main|top|bottom|post|cookie|social|primary|secondary)[-_])?"
+    r"(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notices?|comments?|disqus|sidebar|menu|nav"
+    r"|navbar|navigation|breadcrumbs?|footer|share|sharing|social|related|recommended|promo|newsletter|popup|modal|subscribe|login|complementary|contentinfo)"
+    r"(?:[-_](?:\d+|area|bar|box|buttons?|form|links|list|menu|posts|section|widget))?",
     re.I,
 )
 
 
+def _named_furniture(attributes: str) -> bool:
+    """Whether a whole class, id or role names furniture; ``has-sidebar`` and ``comments-open`` don't."""
+    return any(_FURNITURE_NAME.fullmatch(name) for values in _NAMES.findall(attributes) for name in "".join(values).split())
+
+
 class _Element:
     __slots__ = ("name", "at", "part", "furniture", "text", "inside", "holds")
 
@@ -113,7 +121,7 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
             close(token.start())
         if name not in _INLINE:
             parts.append(" ")
-        furniture = name in _FURNITURE or (name == "header" and not depth) or (name not in _INLINE and name not in ("html", "body") and bool(_FURNITURE_NAME.search(token[4])))
+        furniture = name in _FURNITURE or (name == "header" and not depth) or (name not in _INLINE and name not in ("html", "body") and _named_furniture(token[4]))
         stack.append(_Element(name, token.start(), len(parts), furniture, depth > 0))
         depth += name in ("article", "main")
     if last < len(page):

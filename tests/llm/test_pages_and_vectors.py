@@ -49,6 +49,13 @@ def test_element_around_the_article_stays():
     assert page_text.read_page(page("<article>story</article><aside><article>teaser</article></aside>"))[0] == "story"
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "post comments-open", "no-nav wide", "sidebar"])
+def test_layout_classes_do_not_delete_the_article(name):
+    assert page_text.read_page(page(f"<div class='{name}'><article>story</article></div>"))[0] == "story"
+    assert page_text.read_page(page(f"<article class='{name}'>story</article>"))[0] == "story"
+    assert page_text.read_page(page(f"<div class='{name}'>story</div>"))[0] == ("" if name == "sidebar" else "story")
+
+
 def test_templates_too_large_to_broadcast_give_the_same_text(spark, data_dir, monkeypatch):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     want = sorted(map(tuple, page_text.main_text(pages).collect()))
