@@ -14,8 +14,10 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from tabledeps.llm.workspace import save
 
 END_ID = 2
 FILLINGS = 12
+TRIES = 100
 SEARCH_STEPS = 2000
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _RANKS = 1 << 44
@@ -40,28 +43,39 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def fillings(counts: np.ndarray, room: int) -> list[dict[int, int]]:
+def fillings(counts: np.ndarray, room: int) -> Iterator[dict[int, int]]:
     """Ways to fill ``room`` with the lengths left, least waste first and long pieces first.
 
-    A filling to which another piece could be added, or in which one piece
-    could give way to a longer one alone, is dominated and left out.
+    The first has the least waste possible.  A filling to which another piece
+    could be added, or in which one piece could give way to a longer one, is
+    dominated and left out.  At most ``FILLINGS`` are listed, out of ``TRIES``.
     """
-    found: list[tuple[int, dict[int, int]]] = []
-
-    def extend(left: int, longest: int, taken: dict[int, int]) -> bool:
-        options = np.flatnonzero(counts[1 : min(left, longest) + 1])[::-1] + 1
-        options = [int(n) for n in options[: 2 * FILLINGS] if counts[n] > taken.get(int(n), 0)]
-        if not options:
-            found.append((left, taken))
-            return left == 0 or len(found) >= FILLINGS
-        for n in options:
-            if extend(left - n, n, taken | {n: taken.get(n, 0) + 1}):
-                return True
-        return False
-
-    extend(room, room, {})
-    found.sort(key=lambda f: f[0])
-    return [taken for _, taken in found]
+    lengths = [int(n) for n in np.flatnonzero(counts[1 : room + 1]) + 1]
+    sums = [1]  # Bit s of sums[i] is set if the i shortest lengths can add up to s.
+    for n in lengths:
+        reached, left, step = sums[-1], min(int(counts[n]), room // n), 1
+        while left:
+            take = min(step, left)
+            reached |= (reached << (n * take)) & ((1 << (room + 1)) - 1)
+            left, step = left - take, 2 * step
+        sums.append(reached)
+
+    def exact(total: int, i: int, taken: dict[int, int]) -> Iterator[dict[int, int]]:
+        if not total:
+            yield taken
+            return
+        for j in range(bisect_right(lengths, total, 0, i) - 1, -1, -1):
+            n = lengths[j]
+            for k in range(min(int(counts[n]), total // n), 0, -1):
+                if sums[j] >> (total - k * n) & 1:
+                    yield from exact(total - k * n, j, taken | {n: k})
+
+    def dominated(taken: dict[int, int], left: int) -> bool:
+        longer = (n for m in (0, *taken) for n in lengths[bisect_right(lengths, m) : bisect_right(lengths, m + left)])
+        return any(counts[n] > taken.get(n, 0) for n in longer)
+
+    every = ((total, taken) for total in range(room, -1, -1) if sums[-1] >> total & 1 for taken in exact(total, len(lengths), {}))
+    yield from islice((taken for total, taken in islice(every, TRIES) if not dominated(taken, room - total)), FILLINGS)
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:

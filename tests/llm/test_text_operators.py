@@ -168,6 +168,15 @@ def test_packing_plan_is_as_short_as_possible(seed):
     assert placed == collections.Counter(lengths) and sum(times for times, _ in plan) == fewest(lengths, [])
 
 
+def test_fillings_start_with_the_least_waste():
+    counts = np.zeros(1025, dtype=np.int64)
+    counts[[200, *range(321, 362)]] = 9
+    assert list(sequence_packing.fillings(counts, 400)) == [{200: 2}, {361: 1}]
+    n = 410
+    plan = sequence_packing.plan_sequences({624: n, 200: 2 * n, **{length: 3 * n // 41 for length in range(321, 362)}}, 1024)
+    assert sum(times for times, _ in plan) <= 2.01 * n
+
+
 def test_mixture_repeats_documents_at_the_rate_of_their_source(spark):
     docs = spark.range(30_000).selectExpr("id as doc_id", "'t' as text", "if(id % 10 = 0, null, 'large') as source", "1 as copy")
     weights = spark.createDataFrame([(None, 3.0), ("large", 1.0), ("absent", 9.0)], "source string, weight double")
