@@ -4,13 +4,14 @@ Centroids of about equally filled clusters are fitted to a sample of the
 vectors.  Every vector is posted to the list of its nearest centroid; one near a
 boundary goes to the lists of all centroids that are almost as near.  Centroids
 are found by best-first search in an in-memory neighbour graph.  A query reads
-the lists whose centroids are at most ``ratio`` times as far as the nearest.
+the lists whose centroids are at most ``ratio`` times as far as the nearest; if
+they hold too few vectors, it reads more lists, at last all of them.
 Long lists are cut into parts, so equal vectors don't gather in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabledeps.llm.workspace import save
+
 SAMPLE_ROWS = 20_000
 LIST_ROWS = 512
 MAX_LISTS = 2_000
 DEGREE = 16
 BOUNDARY = 1.02
 SEARCH = 1.3
+MORE_LISTS = 32
 _BATCH = 1_000
 
 
@@ -53,6 +57,13 @@ class CentroidGraph:
             seen[rows[:, None], next_to] = self._distance(points[rows], next_to)
         return np.where(seen <= ratio * seen.min(1, keepdims=True), seen, np.inf)
 
+    def closest(self, points: np.ndarray, n: int) -> np.ndarray:
+        """Which centroids are the ``n`` nearest of each unit vector."""
+        order = np.argsort(-(points @ self.centroids.T), axis=1)[:, :n]
+        chosen = np.zeros((len(points), len(self.centroids)), dtype=bool)
+        np.put_along_axis(chosen, order, True, axis=1)
+        return chosen
+
     def _distance(self, points: np.ndarray, which: np.ndarray) -> np.ndarray:
         cosine = np.einsum("nd,nkd->nk", points, self.centroids[which])
         return np.sqrt(np.maximum(2 - 2 * cosine, 1e-6))
@@ -113,12 +124,12 @@ def nearest_vectors(
         return vectors.sparkSession.createDataFrame([], empty)
     graph = fit_centroids(_unit(_matrix(sample)), min(MAX_LISTS, -(-total // LIST_ROWS)))
 
-    def post(reach: float):
+    def post(choose: Callable[[np.ndarray], np.ndarray]):
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for at in range(0, whole.num_rows, _BATCH):
                     batch = whole.slice(at, _BATCH)
-                    point, found = np.nonzero(np.isfinite(graph.reach(_unit(_matrix(batch.column("vector"))), reach)))
+                    point, found = np.nonzero(choose(_unit(_matrix(batch.column("vector")))))
                     taken = batch.select(["id", "vector"]).take(pa.array(point))
                     yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *taken.columns], names=["list", "id", "vector"])
 
@@ -126,12 +137,10 @@ def nearest_vectors(
 
     id_type = vectors.schema[id_col].dataType.simpleString()
     posting = f"list int, id {id_type}, vector array<double>"
-    lists = rows.mapInArrow(post(BOUNDARY), posting)
+    lists = rows.mapInArrow(post(lambda x: np.isfinite(graph.reach(x, BOUNDARY))), posting)
     parts = {r["list"]: -(-r["count"] // (4 * LIST_ROWS)) for r in lists.groupBy("list").count().collect()}
     part_count = F.element_at(F.lit([parts.get(i, 1) for i in range(len(graph.centroids))]), F.col("list") + 1)
     lists = lists.withColumn("part", F.pmod(F.xxhash64("id"), part_count).cast("int"))
-    queries = rows.where("is_query").mapInArrow(post(ratio), posting)
-    queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), part_count - 1)))
 
     def search(asked: pa.Table, posted: pa.Table) -> pa.Table:
         found: list[tuple] = []
@@ -151,11 +160,26 @@ def nearest_vectors(
 
     id_arrow = pa.int32() if id_type == "int" else pa.int64()
     types = [id_arrow, id_arrow, pa.float64()]
-    by = queries.groupBy("list", "part").cogroup(lists.groupBy("list", "part"))
-    found = by.applyInArrow(search, f"query_id {id_type}, vec_id {id_type}, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def best(queries: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        asked = queries.mapInArrow(post(choose), posting).withColumn("part", F.explode(F.sequence(F.lit(0), part_count - 1)))
+        by = asked.groupBy("list", "part").cogroup(lists.groupBy("list", "part"))
+        found = by.applyInArrow(search, f"query_id {id_type}, vec_id {id_type}, score double")
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        return save(ranked.select("query_id", "rank", "vec_id", "score"), "neighbours")
+
+    queries = rows.where("is_query")
+    found = best(queries, lambda x: np.isfinite(graph.reach(x, ratio)))
+    for n in (MORE_LISTS, len(graph.centroids)):
+        full = found.where(F.col("rank") == min(k, total - 1)).select(F.col("query_id").alias("id"))
+        short = queries.join(full, "id", "left_anti").select(*queries.columns)
+        if short.isEmpty():
+            break
+        again = best(short, lambda x, n=n: graph.closest(x, n))
+        found = found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(*found.columns).unionByName(again)
+    return found
 
 
 def neighbours_of_embeddings(spark, folder: str) -> DataFrame:

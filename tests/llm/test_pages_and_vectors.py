@@ -109,8 +109,17 @@ def test_recall_against_all_vectors(spark, data_dir):
     vectors = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
     rows = [(r["vec_id"], r["embedding"]) for r in vectors.collect()]
     found = nearest_vectors.nearest_vectors(vectors, F.col("vec_id") % 50 == 0).collect()
-    hits = sum(len(set(nearest(rows, q)) & {r["vec_id"] for r in found if r["query_id"] == q}) for q, _ in rows if q % 50 == 0)
-    assert hits / len(found) >= 0.9
+    queries = [q for q, _ in rows if q % 50 == 0]
+    hits = sum(len(set(nearest(rows, q)) & {r["vec_id"] for r in found if r["query_id"] == q}) for q in queries)
+    assert hits / (5 * len(queries)) >= 0.9
+
+
+def test_query_in_a_small_isolated_list_finds_all_its_neighbours(spark, monkeypatch):
+    graph = nearest_vectors.CentroidGraph(np.eye(2, dtype=np.float32), np.array([[0, 1], [1, 0]]))
+    monkeypatch.setattr(nearest_vectors, "fit_centroids", lambda *_: graph)
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.001]), *((i, [i / 100, 1.0]) for i in range(3, 20))]
+    out = nearest_vectors.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1)
+    assert [r["vec_id"] for r in out.orderBy("rank").collect()] == [2, 19, 18, 17, 16]
 
 
 def test_vectors_without_direction_and_ties(spark):
