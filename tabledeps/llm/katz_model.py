@@ -1,14 +1,15 @@
-"""A word bigram model with Katz backoff, trained on a corpus and applied to it.
+"""A word n-gram model with Katz backoff, trained on a corpus and applied to it.
 
-Counts are discounted by Good-Turing estimates.  What a word's successors lose is
-given to the words never seen after it, in proportion to their unigram
-probability, by a backoff weight that makes every distribution sum to one.
+Counts are discounted by Good-Turing estimates.  What the successors of a context
+lose is given to the words never seen after it, in proportion to their probability
+after the context without its first word, by a backoff weight that makes every
+distribution sum to one.
 Unigrams leave the same kind of rest to one class of unknown words.
 
 The model is a set of tables partitioned by key.  Blocks of documents count
-their words and pairs and learn the totals of just these keys; then they score
-all pairs that were seen.  For the others they ask for the backoff weights of
-their first words.  No table of the model has to fit in one place.
+their runs of words of each length and learn the totals of just these keys; then
+they score every word by the longest run that was seen.  For the longer ones they
+ask for the backoff weights of their contexts.  No table of the model has to fit in one place.
 """
 
 from __future__ import annotations
@@ -25,27 +26,38 @@ from tabledeps.llm.words import mix, split_words
 from tabledeps.llm.workspace import save
 
 SMALL_COUNTS = 5
-_PAIRS = 1 << 40
+_LENGTH = 1 << 40
 _END, _START = (np.uint64(h) for h in (0x454E44, 0x5354415254))
 
 
 class _Tokens:
-    """Words and ends of a block, with their training counts by distinct word and pair."""
+    """Words and ends of a block, with their training counts by distinct run of up to ``order`` words.
 
-    def __init__(self, payload: bytes):
+    ``runs`` has for each length the distinct keys, the token where each first
+    ends, and the key that ends at each token.  ``contexts`` has the keys of the
+    runs before each token, or of the start of the text.
+    """
+
+    def __init__(self, payload: bytes, order: int):
         self.docs = pk.from_payload(payload)
         words = split_words(self.docs["text"], lower=True)
         self.first = words.first + np.arange(len(words.first))
         word = np.insert(words.hashes, words.first[1:], _END)
         self.of = np.repeat(np.arange(len(self.docs)), np.diff(self.first))
-        self.before = np.empty_like(word)
-        self.before[1:] = word[:-1]
-        self.before[self.first[:-1]] = _START
-        self.word, self.word_at = np.unique(word, return_inverse=True)
-        pair = mix(self.before * np.uint64(0x9E3779B97F4A7C15) + word)
-        self.pair, self.pair_from, self.pair_at = np.unique(pair, return_index=True, return_inverse=True)
+        self.runs, self.contexts, run = [np.unique(word, return_index=True, return_inverse=True)], [], word
+        for _ in range(1, order):
+            self.contexts.append(self.before(run, _START))
+            run = mix(self.contexts[-1] * np.uint64(0x9E3779B97F4A7C15) + word)
+            self.runs.append(np.unique(run, return_index=True, return_inverse=True))
         self.trained = self.docs["train"].to_numpy().astype(bool)
 
+    def before(self, values: np.ndarray, start: np.generic) -> np.ndarray:
+        """The value of the token before each one, and ``start`` for the first of a text."""
+        out = np.empty_like(values)
+        out[1:] = values[:-1]
+        out[self.first[:-1]] = start
+        return out
+
     def counts(self, at: np.ndarray, n: int) -> np.ndarray:
         return np.bincount(at, weights=self.trained[self.of], minlength=n).astype(np.uint64)
 
@@ -73,13 +85,13 @@ def _discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return np.where(counts > SMALL_COUNTS, counts - kept[-1], small)
 
 
-def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], bits: int, order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, payload in zip(batch.column("block").to_pylist(), batch.column("payload")):
-            tokens, rows = _Tokens(payload.as_py()), []
-            for kind, keys, at in ((0, tokens.word, tokens.word_at), (_PAIRS, tokens.pair, tokens.pair_at)):
+            tokens, rows = _Tokens(payload.as_py(), order), []
+            for longer, (keys, _, at) in enumerate(tokens.runs):
                 counts = tokens.counts(at, len(keys))
-                rows += [(kind + s, number, pk.pack_keys(keys[a:b]), pk.pack_numbers(counts[a:b])) for s, a, b in pk.slices_of(keys, bits)]
+                rows += [(longer * _LENGTH + s, number, pk.pack_keys(keys[a:b]), pk.pack_numbers(counts[a:b])) for s, a, b in pk.slices_of(keys, bits)]
             yield from pk.packets(rows).to_batches()
 
 
@@ -101,27 +113,27 @@ def _total(rows: pa.Table) -> pa.Table:
     return pk.packets([*out, (slice_id, -1, pk.pack_numbers(statistics), b"")])
 
 
-def _statistics(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words and of pairs by count (0 to 6, and more), and the sum of the counts."""
+def _statistics(totals: DataFrame, order: int) -> np.ndarray:
+    """For each length of runs, their number by count (0 to 6, and more), and the sum of the counts."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s, packed in zip(batch.column("slice").to_pylist(), batch.column("keys").to_pylist()):
                 n = pk.unpack_numbers(packed, np.uint64).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({"kind": np.full(len(n), s // _PAIRS), "at": np.arange(len(n)), "n": n})
+                yield pa.RecordBatch.from_pydict({"kind": np.full(len(n), s // _LENGTH), "at": np.arange(len(n)), "n": n})
 
     rows = totals.where("block = -1").select("slice", "keys").mapInArrow(unpack, "kind long, at long, n long")
-    out = np.zeros((2, SMALL_COUNTS + 4), dtype=np.int64)
+    out = np.zeros((order, SMALL_COUNTS + 4), dtype=np.int64)
     for row in rows.groupBy("kind", "at").agg(F.sum("n").alias("n")).collect():
         out[row["kind"], row["at"]] = row["n"]
-    return out[0], out[1]
+    return out
 
 
-def _unpack_totals(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    out: dict[int, list] = {0: [], 1: []}
+def _unpack_totals(rows: pa.Table, order: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    out: dict[int, list] = {longer: [] for longer in range(order)}
     for s, totals, owned in sorted(zip(rows["slice"].to_pylist(), rows["keys"].to_pylist(), rows["extra"].to_pylist())):
         n = pk.unpack_numbers(totals, np.uint64).astype(np.int64)
-        out[s // _PAIRS].append((n, np.unpackbits(np.frombuffer(owned, dtype=np.uint8), count=len(n)).astype(bool)))
+        out[s // _LENGTH].append((n, np.unpackbits(np.frombuffer(owned, dtype=np.uint8), count=len(n)).astype(bool)))
     return {kind: tuple(np.concatenate(c) for c in zip(*parts)) for kind, parts in out.items()}
 
 
@@ -167,9 +179,11 @@ def _finish(rows: pa.Table) -> pa.Table:
     return docs.set_column(docs.column_names.index("score"), "score", pa.array(score))
 
 
-def score_with_katz(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_with_katz(docs: DataFrame, train: Column, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train on the rows where ``train`` holds and score every row of ``docs``.
 
+    A word is judged by up to ``order - 1`` words before it.
+
     Returns ``id, train, n_tokens, n_known, train_tokens, base_score, score``.
     Tokens are the words, with A-Z as a-z, and one end.  ``base_score`` is the
     log10 probability under add-one unigrams, ``score`` that under the model.
@@ -179,27 +193,43 @@ def score_with_katz(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     blocks = save(pk.pack_blocks(rows), "blocks").select("block", "n_bytes", "payload")
     bits, _ = pk.slice_bits(blocks)
-    counted = blocks.select("block", "payload").mapInArrow(lambda batches: _count(batches, bits), pk.PACKET)
+    counted = blocks.select("block", "payload").mapInArrow(lambda batches: _count(batches, bits, order), pk.PACKET)
     totals = save(counted.groupBy("slice").applyInArrow(_total, pk.PACKET), "counts")
-    by_count, pairs_by_count = _statistics(totals)
+    by_counts = _statistics(totals, order)
+    by_count = by_counts[0]
     tokens, vocabulary = int(by_count[-1]), int(by_count[1:-1].sum())
-    kept, pair_kept = discounts(by_count[:-1]), discounts(pairs_by_count[:-1])
+    all_kept = [discounts(n[:-1]) for n in by_counts]
+    kept = all_kept[0]
     sizes = np.arange(SMALL_COUNTS + 1)
     lost = (by_count[: SMALL_COUNTS + 1] * sizes * (1 - kept[:-1])).sum() + by_count[SMALL_COUNTS + 1 : -1].sum() * kept[-1]
     unknown = lost / tokens if tokens else 1.0
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found, number = _Tokens(block["payload"][0].as_py()), block["block"][0].as_py()
-        learnt = _unpack_totals(answers)
-        (n_word, _), (n_pair, owned) = learnt[0], learnt[1]
-        unigram = np.where(n_word > 0, _discounted(n_word, kept) / max(tokens, 1), unknown)
-        of_token = n_word[found.word_at]
-        before = np.empty_like(of_token)
-        before[1:] = of_token[:-1]
-        before[found.first[:-1]] = n_word[np.searchsorted(found.word, _END)]
-        share = _discounted(n_pair, pair_kept) / np.maximum(before[found.pair_from], 1)
-        seen = n_pair[found.pair_at] > 0
-        logs = np.log10(np.where(seen, share[found.pair_at], unigram[found.word_at]))
+        found, number = _Tokens(block["payload"][0].as_py(), order), block["block"][0].as_py()
+        learnt, rows = _unpack_totals(answers, order), []
+        (words, _, word_at), n_word = found.runs[0], learnt[0][0]
+        of_token = n_word[word_at]
+        texts = n_word[np.searchsorted(words, _END)]
+        chance = np.where(n_word > 0, _discounted(n_word, kept) / max(tokens, 1), unknown)[word_at]
+        shorter = of_token
+        for longer in range(1, order):
+            (_, start, at), (n, owned), context = found.runs[longer], learnt[longer], found.contexts[longer - 1]
+            before = found.before(shorter, texts)
+            share = _discounted(n, all_kept[longer]) / np.maximum(before[start], 1)
+            mine = np.flatnonzero(owned & (n > 0))
+            contexts, of = np.unique(context[start[mine]], return_inverse=True)
+            sums = {"kept": np.bincount(of, weights=share[mine]), "seen": np.bincount(of, weights=chance[start[mine]])}
+            for s, a, b in pk.slices_of(contexts, bits):
+                rows.append((longer * _LENGTH + s, number, pk.pack_keys(contexts[a:b]), pk.to_payload(pa.table({k: v[a:b] for k, v in sums.items()}))))
+            shorter = n[at]
+            unseen = np.flatnonzero((shorter == 0) & (before > 0))
+            unseen = unseen[np.argsort(context[unseen], kind="stable")]
+            contexts, first = np.unique(context[unseen], return_index=True)
+            first = np.append(first, len(unseen))
+            for s, a, b in pk.slices_of(contexts, bits):
+                asked = {"n": [np.diff(first[a : b + 1])], "doc": [found.of[unseen[first[a] : first[b]]].astype(np.int32)]}
+                rows.append((longer * _LENGTH + s, number, pk.pack_keys(contexts[a:b]), pk.to_payload(pa.table(asked))))
+            chance = np.where(shorter > 0, share[at], chance)
         base = np.log10((of_token + 1) / (tokens + vocabulary + 1))
         per_doc = lambda values: np.bincount(found.of, weights=values, minlength=len(found.docs))
         docs = pa.table(
@@ -210,23 +240,10 @@ def score_with_katz(docs: DataFrame, train: Column, id_col: str = "doc_id", text
                 "n_known": per_doc(of_token > 0).astype(np.int64),
                 "train_tokens": np.full(len(found.docs), tokens),
                 "base_score": per_doc(base),
-                "score": per_doc(logs),
+                "score": per_doc(np.log10(chance)),
             }
         )
-        rows = [(-2 - number, number, b"", pk.to_payload(docs))]
-        mine = np.flatnonzero(owned & (n_pair > 0))
-        at = found.pair_from[mine]
-        contexts, of = np.unique(found.before[at], return_inverse=True)
-        sums = {"kept": np.bincount(of, weights=share[mine]), "seen": np.bincount(of, weights=unigram[found.word_at[at]])}
-        for s, a, b in pk.slices_of(contexts, bits):
-            rows.append((s, number, pk.pack_keys(contexts[a:b]), pk.to_payload(pa.table({k: v[a:b] for k, v in sums.items()}))))
-        unseen = np.flatnonzero(~seen & (before > 0))
-        unseen = unseen[np.argsort(found.before[unseen], kind="stable")]
-        contexts, start = np.unique(found.before[unseen], return_index=True)
-        start = np.append(start, len(unseen))
-        for s, a, b in pk.slices_of(contexts, bits):
-            asked = {"n": [np.diff(start[a : b + 1])], "doc": [found.of[unseen[start[a] : start[b]]].astype(np.int32)]}
-            rows.append((s, number, pk.pack_keys(contexts[a:b]), pk.to_payload(pa.table(asked))))
+        rows.append((-2 - number, number, b"", pk.to_payload(docs)))
         return pk.packets(rows)
 
     scored = blocks.select("block", "payload").groupBy("block").cogroup(totals.where("block >= 0").groupBy("block")).applyInArrow(score, pk.PACKET)

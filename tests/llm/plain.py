@@ -1,6 +1,7 @@
 """Plain-Python answers to what the text operators compute, for small inputs."""
 
 import collections
+import functools
 import hashlib
 import math
 import re
@@ -48,42 +49,49 @@ def near_groups(rows, width, percent=80):
     return {i: (len(sets[i]), component[i]) for i in sets}
 
 
-def katz_scores(rows, discounts):
+def katz_scores(rows, discounts, order):
     """``{id: (tokens, known, base, score)}`` for ``(id, text, train)``, and the sums of some distributions."""
     tokens = {i: [*words(t, lower=True), None] for i, t, _ in rows}
-    single, pairs = collections.Counter(), collections.Counter()
+    context = lambda t, at, n: tuple(["<start>", *t][max(0, at + 2 - n) : at + 1]) if n > 1 else ()
+    counts = {n: collections.defaultdict(collections.Counter) for n in range(1, order + 1)}
     for i, _, train in rows:
-        if train:
-            single.update(tokens[i])
-            pairs.update(zip(["<start>", *tokens[i]], tokens[i]))
+        for at, w in enumerate(tokens[i] if train else []):
+            for n in counts:
+                counts[n][context(tokens[i], at, n)][w] += 1
 
-    def estimate(counts):
+    def estimate(after):
         by_count = np.zeros(8)
-        for n in counts.values():
-            by_count[min(n, 7)] += 1
+        for c in after.values():
+            for n in c.values():
+                by_count[min(n, 7)] += 1
         kept = discounts(by_count)
         return lambda n: n * kept[n] if n <= 5 else n - kept[-1]
 
-    word, pair, total = estimate(single), estimate(pairs), sum(single.values())
-    p = {w: word(n) / total for w, n in single.items()}
-    unknown = 1 - sum(p.values())
-    seen = collections.Counter()
-    for (h, _), n in pairs.items():
-        seen[h] += n
-    weight = {}
-    for h in seen:
-        after = [(w, n) for (g, w), n in pairs.items() if g == h]
-        weight[h] = (1 - sum(pair(n) for _, n in after) / seen[h]) / (1 - sum(p[w] for w, _ in after))
-
-    def chance(h, w):
-        return pair(pairs[h, w]) / seen[h] if pairs[h, w] else weight.get(h, 1) * p.get(w, unknown)
+    left = {n: estimate(after) for n, after in counts.items()}
+    single = counts[1][()]
+    total = sum(single.values())
+    unknown = 1 - sum(left[1](n) for n in single.values()) / total
+
+    @functools.cache
+    def weight(h, n):
+        after = counts[n].get(h)
+        if not after:
+            return 1
+        return (1 - sum(map(left[n], after.values())) / sum(after.values())) / (1 - sum(chance(h, w, n - 1) for w in after))
+
+    def chance(h, w, n):
+        h = h[len(h) - min(len(h), n - 1) :]
+        after = counts[n].get(h, {})
+        if after.get(w):
+            return left[n](after[w]) / sum(after.values())
+        return weight(h, n) * chance(h, w, n - 1) if n > 1 else unknown
 
     out = {}
     for i, t in tokens.items():
         base = sum(math.log10((single[w] + 1) / (total + len(single) + 1)) for w in t)
-        score = sum(math.log10(chance(h, w)) for h, w in zip(["<start>", *t], t))
+        score = sum(math.log10(chance(context(t, at, order), w, order)) for at, w in enumerate(t))
         out[i] = (len(t), sum(w in single for w in t), base, score)
-    return out, [sum(chance(h, w) for w in p) + weight[h] * unknown for h in seen]
+    return out, [sum(chance(h, w, order) for w in [*single, "<unknown>"]) for h in list(counts[order])[:200]]
 
 
 def digest(text):

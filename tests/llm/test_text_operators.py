@@ -90,11 +90,12 @@ def test_no_task_compares_a_whole_cluster(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: min(i, 1) for i, _ in rows}
 
 
-def test_katz_scores_match_plain_counts_and_sum_to_one(spark, texts):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_katz_scores_match_plain_counts_and_sum_to_one(spark, texts, order):
     rows = [(i, t, i % 4 != 0) for i, t in texts]
-    want, sums = plain.katz_scores(rows, katz_model.discounts)
+    want, sums = plain.katz_scores(rows, katz_model.discounts, order)
     assert sums == pytest.approx([1] * len(sums))
-    got = katz_model.score_with_katz(documents(spark, texts), F.col("doc_id") % 4 != 0).collect()
+    got = katz_model.score_with_katz(documents(spark, texts), F.col("doc_id") % 4 != 0, order).collect()
     assert len(got) == len(rows)
     for r in got:
         assert (r["n_tokens"], r["n_known"], r["base_score"], r["score"]) == pytest.approx(want[r["doc_id"]])
