@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabledeps.llm import packets as pk
-from tabledeps.llm.words import flat_ranges, mix, span_hashes, split_words
+from tabledeps.llm.words import flat_ranges, join_words, mix, span_hashes, split_words
 from tabledeps.llm.workspace import save
 
 SKETCH_ROWS = 2
@@ -159,7 +159,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 "id": windows.docs["id"],
                 "n_words": np.diff(words.first),
                 "n_removed": np.diff(removed[words.first]),
-                "kept_text": _join(words, ~gone),
+                "kept_text": join_words(words, ~gone),
             }
         )
 
@@ -176,23 +176,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ).withColumnRenamed("id", id_col)
 
 
-def _join(words, keep: np.ndarray) -> pa.Array:
-    """The kept words of every text, joined by one space."""
-    start, end = words.start[keep], words.end[keep]
-    first = np.concatenate([[0], np.cumsum(keep)])[words.first]
-    length = end - start + 1
-    ends = np.concatenate([[0], np.cumsum(length)])
-    data = np.full(int(ends[-1]), 0x20, dtype=np.uint8)
-    from_word = np.zeros(len(words.data) + 1, dtype=np.int8)
-    from_word[start] += 1
-    from_word[end] -= 1
-    inside = np.ones(len(data), dtype=bool)
-    inside[ends[1:] - 1] = False
-    data[inside] = words.data[np.cumsum(from_word[:-1], dtype=np.int8).astype(bool)]
-    texts = pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(ends[first]), pa.py_buffer(data))
-    return pa.compute.utf8_rtrim(texts, " ").cast(pa.string())
-
-
 def passages_removed(spark, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, with a digest of the words that stay."""
     out = remove_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -101,6 +101,23 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, start, end, np.searchsorted(start, offsets), hashes)
 
 
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of every text, joined by one space."""
+    start, end = words.start[keep], words.end[keep]
+    first = np.concatenate([[0], np.cumsum(keep)])[words.first]
+    length = end - start + 1
+    ends = np.concatenate([[0], np.cumsum(length)])
+    data = np.full(int(ends[-1]), 0x20, dtype=np.uint8)
+    from_word = np.zeros(len(words.data) + 1, dtype=np.int8)
+    from_word[start] += 1
+    from_word[end] -= 1
+    inside = np.ones(len(data), dtype=bool)
+    inside[ends[1:] - 1] = False
+    data[inside] = words.data[np.cumsum(from_word[:-1], dtype=np.int8).astype(bool)]
+    texts = pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(ends[first]), pa.py_buffer(data))
+    return pa.compute.utf8_rtrim(texts, " ").cast(pa.string())
+
+
 def flat_ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """``start[i] .. start[i] + count[i] - 1`` for every ``i``, one after the other."""
     total = int(count.sum())
