@@ -35,8 +35,8 @@ def from_payload(payload: bytes) -> pa.Table:
     return pa.ipc.open_stream(payload).read_all().combine_chunks()
 
 
-def pack_blocks(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Pack all rows into blocks of about 5 MB of text: ``block, n_bytes, payload``.
+def pack_blocks(docs: DataFrame, text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Pack all rows into blocks of about 5 MB of text (``block_bytes``): ``block, n_bytes, payload``.
 
     A longer text makes a block of its own.  Save the result before use: the
     numbers of the blocks hold for the written table only.
@@ -56,14 +56,14 @@ def pack_blocks(docs: DataFrame, text_col: str = "text") -> DataFrame:
             at = 0
             while at < len(lengths):
                 upto = np.cumsum(lengths[at:])
-                n = int(np.searchsorted(upto, BLOCK_BYTES - size, side="right"))
+                n = int(np.searchsorted(upto, block_bytes - size, side="right"))
                 if n == 0 and not held:
                     n = 1
                 if n:
                     held.append(batch.slice(at, n))
                     size += int(upto[n - 1])
                     at += n
-                if at < len(lengths) or size >= BLOCK_BYTES:
+                if at < len(lengths) or size >= block_bytes:
                     yield block()
                     held, size, number = [], 0, number + 1
         if held:

@@ -29,6 +29,7 @@ from tabledeps.llm.words import flat_ranges, mix, span_hashes
 from tabledeps.llm.workspace import save
 
 PIECE = 1 << 16
+BLOCK_BYTES = 2 << 20
 SLICE_BYTES = 24 << 20
 
 
@@ -265,7 +266,7 @@ def align_tokenizers(
         )
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    blocks = save(pk.pack_blocks(texts).select("block", "payload").mapInArrow(store, _BLOCKS), "aligned")
+    blocks = save(pk.pack_blocks(texts, block_bytes=BLOCK_BYTES).select("block", "payload").mapInArrow(store, _BLOCKS), "aligned")
     size = blocks.agg(F.sum(F.octet_length("groups"))).first()[0] or 0
     bits = max(1, size // SLICE_BYTES).bit_length()
     totals = save(blocks.mapInArrow(lambda batches: _ask(batches, bits), pk.PACKET).groupBy("slice").applyInArrow(_total, pk.PACKET), "links")
