@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -35,39 +36,40 @@ def from_payload(payload: bytes) -> pa.Table:
     return pa.ipc.open_stream(payload).read_all().combine_chunks()
 
 
-def pack_blocks(docs: DataFrame, text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Pack all rows into blocks of about 5 MB of text (``block_bytes``): ``block, n_bytes, payload``.
-
-    A longer text makes a block of its own.  Save the result before use: the
-    numbers of the blocks hold for the written table only.
+def in_blocks(batches: Iterator[pa.RecordBatch], text_col: str, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, pa.Table]]:
+    """Number, bytes of text and rows of blocks of about ``block_bytes``; a longer text makes a block of its own."""
+    base, number = TaskContext.get().partitionId() << 32, 0
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        lengths = pa.compute.binary_length(batch.column(text_col)).fill_null(0).to_numpy(zero_copy_only=False)
+        at = 0
+        while at < len(lengths):
+            upto = np.cumsum(lengths[at:])
+            n = int(np.searchsorted(upto, block_bytes - size, side="right"))
+            if n == 0 and not held:
+                n = 1
+            if n:
+                held.append(batch.slice(at, n))
+                size += int(upto[n - 1])
+                at += n
+            if at < len(lengths) or size >= block_bytes:
+                yield base + number, size, pa.Table.from_batches(held)
+                held, size, number = [], 0, number + 1
+    if held:
+        yield base + number, size, pa.Table.from_batches(held)
+
+
+def pack_blocks(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Pack all rows into blocks of about 5 MB of text: ``block, n_bytes, payload``.
+
+    Save the result before use: the numbers of the blocks hold for the written
+    table only.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base, number = TaskContext.get().partitionId() << 32, 0
-        held: list[pa.RecordBatch] = []
-        size = 0
-
-        def block() -> pa.RecordBatch:
-            row = {"block": [base + number], "n_bytes": [size], "payload": [to_payload(pa.Table.from_batches(held))]}
-            return pa.RecordBatch.from_pydict(row, schema=schema)
-
-        for batch in batches:
-            lengths = pa.compute.binary_length(batch.column(text_col)).fill_null(0).to_numpy(zero_copy_only=False)
-            at = 0
-            while at < len(lengths):
-                upto = np.cumsum(lengths[at:])
-                n = int(np.searchsorted(upto, block_bytes - size, side="right"))
-                if n == 0 and not held:
-                    n = 1
-                if n:
-                    held.append(batch.slice(at, n))
-                    size += int(upto[n - 1])
-                    at += n
-                if at < len(lengths) or size >= block_bytes:
-                    yield block()
-                    held, size, number = [], 0, number + 1
-        if held:
-            yield block()
+        for number, size, rows in in_blocks(batches, text_col):
+            yield pa.RecordBatch.from_pydict({"block": [number], "n_bytes": [size], "payload": [to_payload(rows)]}, schema=schema)
 
     schema = pa.schema([("block", pa.int64()), ("n_bytes", pa.int64()), ("payload", pa.binary())])
     return docs.mapInArrow(pack, "block long, n_bytes long, payload binary")

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -241,11 +242,10 @@ def align_tokenizers(
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = byte_bpe.load(vocabulary), load_pieces(model)
-        for batch in batches:
-            for number, payload in zip(batch.column("block").to_pylist(), batch.column("payload")):
-                aligned, codes, groups = _align(pk.from_payload(payload.as_py()), tokenizers)
-                row = number, pk.to_payload(aligned), pk.pack_numbers(codes), pk.to_payload(groups)
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _BLOCKS_ARROW.types)], schema=_BLOCKS_ARROW)
+        for number, _, rows in pk.in_blocks(batches, "text", BLOCK_BYTES):
+            aligned, codes, groups = _align(rows, tokenizers)
+            row = number, pk.to_payload(aligned), pk.pack_numbers(codes), pk.to_payload(groups)
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _BLOCKS_ARROW.types)], schema=_BLOCKS_ARROW)
 
     def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows.to_pylist()[0])
@@ -266,7 +266,7 @@ def align_tokenizers(
         )
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    blocks = save(pk.pack_blocks(texts, block_bytes=BLOCK_BYTES).select("block", "payload").mapInArrow(store, _BLOCKS), "aligned")
+    blocks = save(texts.mapInArrow(store, _BLOCKS), "aligned")
     size = blocks.agg(F.sum(F.octet_length("groups"))).first()[0] or 0
     bits = max(1, size // SLICE_BYTES).bit_length()
     totals = save(blocks.mapInArrow(lambda batches: _ask(batches, bits), pk.PACKET).groupBy("slice").applyInArrow(_total, pk.PACKET), "links")

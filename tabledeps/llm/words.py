@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 512
