@@ -19,7 +19,8 @@ The search alternates two steps until nothing is left to check:
 
 Every mask is sound, and every invalid candidate that is validated yields a
 mask that refutes it, so the loop ends, and when it ends each candidate is a
-valid FD whose proper subsets are all refuted: exactly the minimal FDs.  The
+valid FD whose proper subsets are all refuted: exactly the minimal FDs.  Masks
+from a sample of the rows give the first candidates.  The
 final masks also cover every failing candidate, which gives the refuted and
 the valid (not necessarily minimal) dependencies without another pass.
 """
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 
 from tabledeps.functions.encode import EncodedTable, encode
 from tabledeps.functions.masks import bit, full_mask, is_subset, maximal, popcount, positions
+from tabledeps.operators.sampling import SAMPLE_ROWS, sample_masks
 
 # Left sides checked per aggregation job.  Each set multiplies the rows seen
 # by the map-side aggregation, so very large rounds are split.
@@ -326,9 +328,13 @@ def search(
     sets_per_job: int = DEFAULT_SETS_PER_JOB,
     state: dict | None = None,
     on_progress: Callable[[dict], None] | None = None,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> SearchResult:
     """Run the search on an encoded table; see the module docstring.
 
+    A search of a whole table starts from the refuting masks of ``sample_rows``
+    rows (0 for none); every candidate left is still checked on all rows.
+
     ``state`` resumes from saved progress (the refuting masks and the checked
     left sides, which determine the candidates), and ``on_progress``
     receives that state after every validation job.
@@ -345,6 +351,8 @@ def search(
             name = _key_name(k)
             lattices[k].add_masks(state.get("masks", {}).get(name, []))
             checked[k].update({int(x): int(v) for x, v in state.get("checked", {}).get(name, {}).items()})
+    elif not enc.slice_cols:
+        lattices[()].add_masks(sample_masks(enc, sample_rows))
     while True:
         todo: set[int] = set()
         for k, lat in lattices.items():

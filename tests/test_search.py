@@ -146,7 +146,7 @@ def test_pair_stripped_copies_keep_the_answer_exact(spark, seed, monkeypatch):
     df = frame(spark, rows, cols)
     enc = encoding.encode(df)
     try:
-        res = search_module.search(enc)
+        res = search_module.search(enc, sample_rows=0)
         assert enc.pair_rows, "no pair-stripped copy was built"
         got = set(res.fds())
     finally:
