@@ -23,15 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabledeps.functions.masks import check_width
 from tabledeps.sources import report
 
 # Code used for NULL cells.  Any constant works: a non-NULL value that hashes
 # to it is caught by the collision count like any other collision.
 NULL_CODE = -7046029254386353131
 
-# Grouping sets carry one bit per grouping column in a 64-bit id.
-_GROUPING_BITS = 64
+# Grouping sets carry one bit per grouping column in a signed 64-bit id.
+GROUPING_BITS = 62
 
 # Collision tables and repeated-code lists of at most this many rows are
 # broadcast; larger ones join by shuffle.
@@ -144,7 +143,6 @@ class EncodedTable:
 
 
 def _check_columns(df: DataFrame, columns: list[str]) -> None:
-    check_width(len(columns))
     if len(set(columns)) != len(columns):
         raise ValueError(f"column listed twice in {columns}")
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -166,7 +164,7 @@ def value_stats(coded: DataFrame, n: int) -> DataFrame:
     (code, value) pairs of each column; a second counts values per code.
     Returns ``(col, h, n_values, n_rows)`` for every code of every column.
     """
-    per_job = _GROUPING_BITS // 2
+    per_job = GROUPING_BITS // 2
     parts = []
     for start in range(0, n, per_job):
         idx = list(range(start, min(n, start + per_job)))

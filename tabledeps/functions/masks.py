@@ -82,7 +82,7 @@ def minimal(masks: Iterable[int]) -> list[int]:
 def check_width(n: int) -> None:
     if n > MAX_COLUMNS:
         raise ValueError(
-            f"at most {MAX_COLUMNS} columns can be profiled at once, got {n}; "
+            f"at most {MAX_COLUMNS} columns can be combined at once, got {n}; "
             "pass a column subset"
         )
 

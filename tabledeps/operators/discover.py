@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabledeps.functions.masks import bit, bit_col, full_mask, names_of, not_bits, positions
+from tabledeps.functions.masks import bit, bit_col, check_width, full_mask, names_of, not_bits, positions
 from tabledeps.operators.search import Lattice, SearchResult, run_search
 
 FD_SCHEMA = T.StructType(
@@ -85,6 +85,7 @@ def _small_sets(spark: SparkSession, n: int, limit: int) -> DataFrame:
 
 def _candidates(spark: SparkSession, n: int, max_lhs: int | None) -> DataFrame:
     """Every candidate ``(lhs mask, rhs index)``: rhs outside lhs, lhs non-empty."""
+    check_width(n)
     limit = n if max_lhs is None else min(max_lhs, n)
     if sum(math.comb(n, k) for k in range(1, limit + 1)) > MAX_ENUMERATED_SETS:
         raise ValueError(f"{n} columns have too many left sides to enumerate; pass fewer columns or a smaller max_lhs")

@@ -7,14 +7,16 @@ itself, NaN equals NaN, 0.0 equals -0.0 and text is compared exactly.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabledeps.functions.encode import value_code
+from tabledeps.functions.encode import GROUPING_BITS, value_code
 from tabledeps.functions.masks import check_width
+from tabledeps.sources import report
 
 # HyperLogLog sketches use 2^14 buckets: a relative standard error near 0.8%,
 # so a 5% bound on a screening estimate is about six standard errors away.
@@ -22,6 +24,9 @@ from tabledeps.functions.masks import check_width
 # in one pass stay cheap.
 HLL_LG_K = 14
 
+# Tables of so few distinct rows are not worth another job to reduce them.
+ROLL_UP_ROWS = 100_000
+
 
 def resolve_columns(df: DataFrame, cols: Sequence[str | int]) -> list[str]:
     """Column names from names or 0-based positions, in the given order."""
@@ -93,8 +98,8 @@ def _window(order):
 def distinct_per_column(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     """Exact distinct values of each column (NULL one value), in one pass per 64 columns."""
     out: dict[str, int] = {}
-    for start in range(0, len(cols), 64):
-        chunk = list(cols[start : start + 64])
+    for start in range(0, len(cols), GROUPING_BITS):
+        chunk = list(cols[start : start + GROUPING_BITS])
         width = len(chunk)
         gid_of = {g: c for k, c in enumerate(chunk) for g in [((1 << width) - 1) & ~(1 << (width - 1 - k))]}
         counts = (
@@ -168,7 +173,7 @@ def subset_cardinalities(
     max_size: int | None = None,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Exact distinct tuple counts for many column sets in one aggregation.
+    """Exact distinct tuple counts for many column sets.
 
     One grouping set per column set; ``grouping_id`` tells the sets apart,
     so NULL values never mix with absent columns.  A set given twice, in any
@@ -176,41 +181,68 @@ def subset_cardinalities(
     of every set, giving counts per ``by`` value.  Returns
     ``(*by, attrs array<string>, n_classes bigint)``; ``attrs`` follows the
     order of ``cols``.
+
+    When one set holds all others, ``df`` is read for that set only: smaller
+    sets are counted on its distinct rows, and those without its columns of
+    most values on ever fewer distinct rows.  These are written under
+    ``spark.checkpoint.dir``, where the result is read.
     """
-    cols = list(cols)
-    by = list(by)
+    cols, by = list(cols), list(by)
     check_width(len(cols) + len(by))
-    sets = [list(s) for s in sets] if sets is not None else subsets(cols, max_size)
-    grouping = by + cols
-    width = len(grouping)
-    pos = {c: k for k, c in enumerate(grouping)}
-    spark = df.sparkSession
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*by).schema.fields]
-                       + ["attrs array<string>", "n_classes bigint"])
+    listed = sets if sets is not None else subsets(cols, max_size)
+    distinct_sets = {frozenset(s): sorted(set(s), key=cols.index) for s in listed}
+    sets = list(distinct_sets.values())
     if not sets:
-        return spark.createDataFrame([], schema)
-    gid_of = {}
+        schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*by).schema.fields]
+        return df.sparkSession.createDataFrame([], ", ".join([*schema, "attrs array<string>", "n_classes bigint"]))
+    top = max(sets, key=len)
+    if len(sets) == 1 or any(not set(s) <= set(top) for s in sets):
+        return _count_sets(df, sets, by)
+    return reduce(DataFrame.unionByName, [_count_sets(table, part, by) for table, part in _roll_up(df, top, sets, by)])
+
+
+def _roll_up(df: DataFrame, top: list[str], sets: list[list[str]], by: list[str]) -> Iterator[tuple[DataFrame, list[list[str]]]]:
+    """Tables of distinct rows, each with the sets to count on it.
+
+    Each table lacks the column that has the most values in the one before.
+    """
+    spark, folder = df.sparkSession, report.scratch_dir(df.sparkSession, "rollup")
+    table = df
+    while sets:
+        path = f"{folder}/{len(top)}"
+        table.select(*by, *top).distinct().write.parquet(path)
+        table = spark.read.schema(table.select(*by, *top).schema).parquet(path)
+        sizes = table.agg(F.count(F.lit(1)).alias("n"), *[F.approx_count_distinct(c).alias(f"c{i}") for i, c in enumerate(top)]).first()
+        if sizes["n"] <= ROLL_UP_ROWS or len(top) == 1:
+            yield table, sets
+            return
+        widest = top[max(range(len(top)), key=lambda i: sizes[f"c{i}"])]
+        yield table, [s for s in sets if widest in s]
+        top, sets = [c for c in top if c != widest], [s for s in sets if widest not in s]
+
+
+def _count_sets(df: DataFrame, sets: Sequence[list[str]], by: list[str]) -> DataFrame:
+    """``*by, attrs, n_classes`` for each of the different ``sets``, in one aggregation."""
+    held = {c for s in sets for c in s}
+    grouping = by + [c for c in df.columns if c in held and c not in by]
+    width, pos = len(grouping), {c: k for k, c in enumerate(grouping)}
+    set_of = {}
     for s in sets:
-        present = {pos[c] for c in by + list(s)}
-        g = sum(1 << (width - 1 - p) for p in range(width) if p not in present)
-        gid_of[g] = sorted(set(s), key=lambda c: pos[c])
+        present = {pos[c] for c in by + s}
+        set_of[sum(1 << (width - 1 - p) for p in range(width) if p not in present)] = s
     # Spark computes a grouping set as often as it is listed.
     counts = (
         df.select(*grouping)
-        .groupingSets([by + s for s in gid_of.values()], *grouping)
+        .groupingSets([by + s for s in set_of.values()], *grouping)
         .agg(F.grouping_id().alias("_g"))
         .groupBy("_g", *by)
         .agg(F.count(F.lit(1)).alias("n_classes"))
     )
-    lookup = spark.createDataFrame([(g, names) for g, names in gid_of.items()], "_g bigint, attrs array<string>")
+    lookup = F.broadcast(df.sparkSession.createDataFrame(list(set_of.items()), "_g bigint, attrs array<string>"))
     if by:
-        return counts.join(F.broadcast(lookup), "_g").select(*by, "attrs", F.col("n_classes").cast("long"))
+        return counts.join(lookup, "_g").select(*by, "attrs", F.col("n_classes").cast("long"))
     # Sets absent from the counts have no rows (an empty table).
-    return (
-        F.broadcast(lookup)
-        .join(counts, "_g", "left")
-        .select("attrs", F.coalesce(F.col("n_classes"), F.lit(0)).cast("long").alias("n_classes"))
-    )
+    return lookup.join(counts, "_g", "left").select("attrs", F.coalesce(F.col("n_classes"), F.lit(0)).cast("long").alias("n_classes"))
 
 
 def approx_subset_cardinalities(df: DataFrame, cols: Sequence[str], lg_k: int = HLL_LG_K) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tabledeps.functions.encode import EncodedTable
+from tabledeps.functions.masks import MAX_COLUMNS
 
 SAMPLE_ROWS = 50_000
 NEIGHBOURS = 3
@@ -56,8 +57,11 @@ def largest_masks(masks: np.ndarray, n: int) -> np.ndarray:
 
 
 def sample_masks(enc: EncodedTable, rows: int = SAMPLE_ROWS) -> list[int]:
-    """Refuting masks from about ``rows`` rows of an encoded table; only masks reach the driver."""
-    if rows < 2 or enc.n_rows < 2:
+    """Refuting masks from about ``rows`` rows of an encoded table; only masks reach the driver.
+
+    Tables of more than ``MAX_COLUMNS`` columns give none.
+    """
+    if rows < 2 or enc.n_rows < 2 or len(enc.columns) > MAX_COLUMNS:
         return []
     fields, n = enc.fields, len(enc.columns)
 

@@ -28,14 +28,15 @@ the valid (not necessarily minimal) dependencies without another pass.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabledeps.functions.encode import EncodedTable, encode
-from tabledeps.functions.masks import bit, full_mask, is_subset, maximal, popcount, positions
+from tabledeps.functions.encode import GROUPING_BITS, EncodedTable, encode
+from tabledeps.functions.masks import MAX_COLUMNS, bit, full_mask, is_subset, maximal, popcount, positions
 from tabledeps.operators.sampling import SAMPLE_ROWS, sample_masks
 
 # Left sides checked per aggregation job.  Each set multiplies the rows seen
@@ -218,9 +219,9 @@ def _plan_pair_strips(enc: EncodedTable, sets: Sequence[int]) -> None:
             enc.strip_pair(*key)
 
 
-def _const_mask(enc: EncodedTable, on_base: bool):
-    """Per group, the mask of columns whose code fields are all constant."""
-    const = F.lit(0).cast("long")
+def _const_masks(enc: EncodedTable, on_base: bool) -> list[Column]:
+    """Per group, the columns whose code fields are all constant, as masks ``_c0, _c1, ...`` of ``MAX_COLUMNS`` columns each."""
+    flags = []
     for j in range(len(enc.columns)):
         cond = None
         for f in enc.fields[j]:
@@ -229,8 +230,23 @@ def _const_mask(enc: EncodedTable, on_base: bool):
             else:
                 c = F.min(f) == F.max(f)
             cond = c if cond is None else (cond & c)
-        const = const + F.when(cond, F.lit(bit(j))).otherwise(F.lit(0)).cast("long")
-    return const
+        flags.append(F.when(cond, F.lit(bit(j % MAX_COLUMNS))).otherwise(F.lit(0)).cast("long"))
+    words = [flags[k : k + MAX_COLUMNS] for k in range(0, len(flags), MAX_COLUMNS)]
+    return [reduce(Column.__add__, word).alias(f"_c{w}") for w, word in enumerate(words)]
+
+
+def _groupable(enc: EncodedTable, by_source: dict[tuple, list[int]]) -> Iterator[tuple[tuple, list[int]]]:
+    """The left sides of each source in parts whose fields fit one grouping id; a wider left side is a part of its own."""
+    for source, group in by_source.items():
+        part, held = [], 0
+        for x in group:
+            width = len(enc.slice_cols) + sum(len(enc.fields[i]) for i in positions(held | x))
+            if part and width > GROUPING_BITS:
+                yield source, part
+                part, held = [], 0
+            part.append(x)
+            held |= x
+        yield source, part
 
 
 def validate_sets(enc: EncodedTable, sets: Sequence[int]) -> list[tuple[tuple, int, int]]:
@@ -246,13 +262,14 @@ def validate_sets(enc: EncodedTable, sets: Sequence[int]) -> list[tuple[tuple, i
     n = len(enc.columns)
     slice_cols = enc.slice_cols
     full = full_mask(n)
+    words = [f"_c{w}" for w in range(-(-n // MAX_COLUMNS))]
     _plan_pair_strips(enc, sets)
     by_source: dict[tuple, list[int]] = {}
     for x in sets:
         by_source.setdefault(_source_of(enc, x), []).append(x)
     parts = []
-    decoders: list[dict[int, int] | None] = []
-    for (kind, j), group in by_source.items():
+    decoders: list[dict[int, int]] = []
+    for (kind, j), group in _groupable(enc, by_source):
         on_base = kind == "base"
         if kind == "stripped":
             table = enc.stripped[j]
@@ -262,55 +279,54 @@ def validate_sets(enc: EncodedTable, sets: Sequence[int]) -> list[tuple[tuple, i
             table = enc.base
         else:
             table = enc.df
-        key_fields = slice_cols + (
-            [f for i in positions(enc.base_cols) for f in enc.fields[i]] if on_base else enc.physical
-        )
+        held = reduce(int.__or__, group)
+        key_fields = slice_cols + [f for i in positions(held) for f in enc.fields[i]]
         width = len(key_fields)
         pos_of = {f: k for k, f in enumerate(key_fields)}
-        const = _const_mask(enc, on_base)
-        if width <= 64:
+        const = _const_masks(enc, on_base)
+        if width <= GROUPING_BITS:
             gid_to_set = {}
             spec = []
             for x in group:
                 cols = slice_cols + [f for i in positions(x) for f in enc.fields[i]]
                 gid_to_set[_gid(width, [pos_of[c] for c in cols])] = x
                 spec.append(cols)
-            agg = table.groupingSets(spec, *key_fields).agg(F.grouping_id().alias("_g"), const.alias("_c"))
+            agg = table.groupingSets(spec, *key_fields).agg(F.grouping_id().alias("_g"), *const)
             # The grouping id is turned back into the left side on the driver,
             # after the distinct rows arrive, which keeps the plan small.
-            grouped = agg.select(*slice_cols, F.lit(len(parts)).alias("_p"), F.col("_g").alias("_x"), "_c")
+            grouped = agg.select(*slice_cols, F.lit(len(parts)).alias("_p"), F.col("_g").alias("_x"), *words)
             decoders.append(gid_to_set)
         else:
             grouped = _validate_exploded(enc, table, group, const, key_fields)
-            grouped = grouped.select(*slice_cols, F.lit(len(parts)).alias("_p"), "_x", "_c")
-            decoders.append(None)
-        parts.append(grouped.where(F.col("_c") != F.lit(full)))
+            grouped = grouped.select(*slice_cols, F.lit(len(parts)).alias("_p"), "_x", *words)
+            decoders.append(dict(enumerate(group)))
+        varies = [F.col(w) != F.lit(full >> k * MAX_COLUMNS & full_mask(MAX_COLUMNS)) for k, w in enumerate(words)]
+        parts.append(grouped.where(reduce(Column.__or__, varies)))
     united = parts[0]
     for p in parts[1:]:
         united = united.unionByName(p)
     rows = united.distinct().collect()
     out = []
     for r in rows:
-        decode = decoders[r["_p"]]
-        x = decode[int(r["_x"])] if decode is not None else int(r["_x"])
-        out.append((tuple(r[c] for c in slice_cols), x, int(r["_c"])))
+        constant = sum(int(r[w]) << k * MAX_COLUMNS for k, w in enumerate(words))
+        out.append((tuple(r[c] for c in slice_cols), decoders[r["_p"]][int(r["_x"])], constant))
     return out
 
 
 def _validate_exploded(enc: EncodedTable, table: DataFrame, sets: Sequence[int], const, key_fields) -> DataFrame:
-    """Same as the grouping-sets form, for more than 64 key fields."""
+    """Same as the grouping-sets form, for more than 64 key fields; ``_x`` is the place in ``sets``."""
     slice_cols = enc.slice_cols
-    ids = F.explode(F.array(*[F.lit(x) for x in sets])).alias("_x")
+    ids = F.explode(F.array(*[F.lit(k) for k in range(len(sets))])).alias("_x")
     exploded = table.select("*", ids)
     owner = {f: j for j in range(len(enc.columns)) for f in enc.fields[j]}
     keys = []
     for f in key_fields:
         if f in owner:
-            members = [x for x in sets if x & bit(owner[f])]
+            members = [k for k, x in enumerate(sets) if x & bit(owner[f])]
             keys.append(F.when(F.col("_x").isin(members), F.col(f)).alias(f"_k_{f}"))
     keyed_cols = [c for c in exploded.columns if c != "_x"]
     keyed = exploded.select(*keyed_cols, "_x", *keys)
-    return keyed.groupBy(*slice_cols, "_x", *[f"_k_{f}" for f in key_fields if f in owner]).agg(const.alias("_c"))
+    return keyed.groupBy(*slice_cols, "_x", *[f"_k_{f}" for f in key_fields if f in owner]).agg(*const)
 
 
 def slice_keys(enc: EncodedTable) -> list[tuple]:
