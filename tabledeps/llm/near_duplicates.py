@@ -1,14 +1,16 @@
 """Near-duplicate documents by the word shingles they share, with exact links.
 
 A document's signature holds the smallest hash of its shingles under several
-hash functions.  Documents are posted under each coordinate and value of their
-signatures.  Two similar documents agree on many coordinates, so each is posted
-under its rarest values only, and still they meet in a list.
-
-Documents that meet and look alike gather in clusters around the smallest id.
-Within a cluster, similarities are exact and computed in blocks that return a
-tree of links, never all pairs.  Lists are then merged for pairs from different
-clusters alone; the lists of large groups of copies are skipped that way.
+hash functions.  Documents are posted under the coordinates and values of their
+signatures, and two similar documents agree on at least ``MATCHES`` of them.
+So they share a key among their rarest ones, and two keys among a few more.
+Keys of few documents are posted alone, keys of many only in pairs: lists of
+common phrases stay short, and no link is lost.
+
+Documents of a list gather around its smallest id where they look alike.  Such
+clusters are compared exactly, in blocks that return a tree of links, never all
+pairs.  What is linked by then doesn't meet again: lists are merged only for
+pairs from different clusters and components.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ SKETCH_BITS = 128
 ALIKE = 86
 LIKELY = 95
 BLOCK_ROWS = 512
-_BUCKET_BITS = 18
+FEW_DOCUMENTS = 4
 _FILTER_BITS = 24
 _SEEDS = mix(np.arange(1, 2 * SKETCH_BITS + 1, dtype=np.uint64)).astype(np.uint32)
 
@@ -87,33 +89,31 @@ def _keys(signatures: pa.Array) -> np.ndarray:
 
 
 def _posting_lists(unique: DataFrame) -> DataFrame:
-    """``id, n_shingles, sketch_a, sketch_b, keys``: the rarest keys of each document, by bucketed counts.
+    """``id, n_shingles, sketch_a, sketch_b, keys`` of the documents that share keys with others.
 
-    Two documents that agree on ``MATCHES`` coordinates share one of these keys.
+    Two documents that agree on ``MATCHES`` coordinates share one of these keys:
+    of their common coordinates, in order of frequency, the first is among the
+    ``COORDINATES - MATCHES + 1`` rarest of both, and the second among one more.
     """
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _BUCKET_BITS, dtype=np.int64)
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts += np.bincount((_keys(batch.column(0)) >> np.uint64(64 - _BUCKET_BITS)).ravel().astype(np.int64), minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"bucket": used, "n": counts[used]})
-
-    total = unique.select("signature").mapInArrow(tally, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << _BUCKET_BITS, dtype=np.int64)
-    counts[total["bucket"].to_numpy()] = total["n"].to_numpy()
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = _keys(batch.column("signature"))
-            order = np.lexsort((keys, counts[keys >> np.uint64(64 - _BUCKET_BITS)]), axis=1)[:, : COORDINATES - MATCHES + 1]
-            chosen = np.take_along_axis(keys, order, axis=1).view(np.int64)
-            offsets = pa.array(np.arange(len(chosen) + 1) * chosen.shape[1], pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, pa.array(chosen.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "keys"])
-
-    columns = ["id", "n_shingles", "sketch_a", "sketch_b", "signature"]
-    return unique.select(*columns).mapInArrow(choose, "id long, n_shingles long, sketch_a long, sketch_b long, keys array<long>")
+            offsets = pa.array(np.arange(batch.num_rows + 1) * COORDINATES, pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(_keys(batch.column("signature")).view(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], names=["id", "keys"])
+
+    posts = unique.select("id", "signature").mapInArrow(keys, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
+    frequent = posts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = posts.join(frequent, "key").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("shared"))
+    # Keys of one document come first in the order and are left out here.
+    place = COORDINATES - MATCHES + 1 - (COORDINATES - F.size("shared"))
+    rarest = lambda more: F.slice("shared", F.lit(1), F.greatest(place + more, F.lit(0)))
+    alone = F.transform(F.filter(rarest(0), lambda k: k["n"] <= FEW_DOCUMENTS), lambda k: k["key"])
+    common = F.transform(F.filter(rarest(1), lambda k: k["n"] > FEW_DOCUMENTS), lambda k: k["key"])
+    shared = shared.select("id", alone.alias("alone"), common.alias("common"))
+    paired = F.transform("common", lambda x, i: F.transform(F.slice("common", i + 2, F.size("common")), lambda y: F.xxhash64(x, y)))
+    lists = shared.select("id", F.concat("alone", F.flatten(paired)).alias("keys")).where(F.size("keys") > 0)
+    return unique.select("id", "n_shingles", "sketch_a", "sketch_b").join(lists, "id")
 
 
 def _agreement(left: str, right: str) -> Column:
@@ -122,32 +122,38 @@ def _agreement(left: str, right: str) -> Column:
     return SKETCH_BITS - differ[0] - differ[1]
 
 
-def _clusters(lists: DataFrame) -> DataFrame:
-    """``id, center``: the smallest id among the heads of a document's lists that looks alike, or its own."""
-    posts = lists.select("id", "sketch_a", "sketch_b", F.explode("keys").alias("key"))
+def _similar_enough(a: str, b: str, least: int, percent: int) -> Column:
+    """Whether two sketches agree on ``least`` bits and the numbers of shingles allow the similarity."""
+    sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
+    return (_agreement(a, b) >= least) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+
+
+def _heads(lists: DataFrame) -> DataFrame:
+    """``a, b, likely``: documents and the smallest ids of their lists that look alike."""
+    posts = lists.select("id", F.explode("keys").alias("key"))
     heads = posts.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = posts.join(heads, "key").where("id > head").select("id", "head", "sketch_a", "sketch_b").dropDuplicates(["id", "head"])
-    head = lists.select(F.col("id").alias("head"), "sketch_a", "sketch_b").alias("h")
-    alike = met.alias("m").join(head, F.col("m.head") == F.col("h.head")).where(_agreement("m", "h") >= ALIKE)
-    centers = alike.groupBy("m.id").agg(F.min("m.head").alias("center"))
-    return lists.select("id").join(centers, "id", "left").select("id", F.coalesce("center", "id").alias("center"))
+    met = posts.join(heads, "key").where("id > head").select("id", "head").distinct().alias("m")
+    pairs = met.join(lists.alias("a"), F.col("m.id") == F.col("a.id")).join(lists.alias("b"), F.col("m.head") == F.col("b.id"))
+    return pairs.where(_agreement("a", "b") >= ALIKE).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), (_agreement("a", "b") >= LIKELY).alias("likely"))
 
 
-def _pairs_across(lists: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: documents of different clusters that share a list and may be similar enough.
+def _pairs_across(lists: DataFrame, clusters: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: documents of different clusters and components that share a list and may be similar enough.
 
-    The clusters of a list are paired first, smaller ones in front, so that
-    documents of one cluster never meet and large clusters come in last.
+    The components of a list are paired first, smaller ones in front, so that
+    linked documents never meet and large components come in last.
     """
-    posts = lists.join(clusters, "id").withColumn("key", F.explode("keys")).drop("keys")
-    mixed = posts.groupBy("key").agg(F.min("center").alias("low"), F.max("center").alias("high")).where("low < high")
+    component = linked.select(F.col("node").alias("id"), "component")
+    posts = lists.join(clusters, "id").join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    posts = posts.withColumn("key", F.explode("keys")).drop("keys")
+    mixed = posts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     posts = save(posts.join(mixed.select("key"), "key", "left_semi"), "postings")
-    held = posts.groupBy("key", "center").count()
-    one, two = (held.select("key", F.col("center").alias(name), F.struct("count", "center").alias(f"size_{name}")) for name in ("one", "two"))
+    held = posts.groupBy("key", "component").count()
+    one, two = (held.select("key", F.col("component").alias(name), F.struct("count", "component").alias(f"size_{name}")) for name in ("one", "two"))
     met = one.join(two, "key").where("size_one < size_two").select("key", "one", "two").alias("m")
-    near = (_agreement("a", "b") >= LIKELY) & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
-    pairs = met.join(posts.alias("a"), (F.col("m.key") == F.col("a.key")) & (F.col("m.one") == F.col("a.center")))
-    pairs = pairs.join(posts.alias("b"), (F.col("m.key") == F.col("b.key")) & (F.col("m.two") == F.col("b.center")) & near)
+    near = (F.col("a.center") != F.col("b.center")) & _similar_enough("a", "b", LIKELY, percent)
+    pairs = met.join(posts.alias("a"), (F.col("m.key") == F.col("a.key")) & (F.col("m.one") == F.col("a.component")))
+    pairs = pairs.join(posts.alias("b"), (F.col("m.key") == F.col("b.key")) & (F.col("m.two") == F.col("b.component")) & near)
     return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
@@ -297,13 +303,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     smallest = -(-percent // max(1, 100 - percent))
     unique = signed.where(F.col("n_shingles") >= smallest).join(first, same).where("id = first_id").dropDuplicates(["id"])
     lists = save(_posting_lists(unique), "lists")
-    clusters = save(_clusters(lists), "clusters")
-    pairs = save(_pairs_across(lists, clusters, percent), "pairs")
-    large = clusters.groupBy("center").count().where("count > 1")
-    needed = clusters.join(large, "center", "left_semi").select("id")
-    needed = needed.unionByName(pairs.select(F.explode(F.array("a", "b")).alias("id"))).distinct()
-    sets = _sets_of(texts, save(needed, "needed"), width)
-    links = _link_within(clusters, sets, percent).unionByName(_link_pairs(pairs, sets, percent))
+    heads = save(_heads(lists), "heads")
+    centers = heads.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("center"))
+    clusters = save(lists.select("id").join(centers, "id", "left").select("id", F.coalesce("center", "id").alias("center")), "clusters")
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = _sets_of(texts, save(ends(heads), "needed"), width)
+    # A document meets its own center in its cluster, and other heads here.
+    others = heads.where("likely").join(clusters.select(F.col("id").alias("a"), "center"), "a").where("b <> center").select("a", "b")
+    links = save(_link_within(clusters, sets, percent).unionByName(_link_pairs(others, sets, percent)), "links")
+    pairs = save(_pairs_across(lists, clusters, connected_components(links), percent), "pairs")
+    sets = _sets_of(texts, save(ends(pairs), "needed"), width)
+    links = links.unionByName(_link_pairs(pairs, sets, percent))
     reached = connected_components(links).select(F.col("node").alias("first_id"), "component")
     out = signed.select("id", *same).join(first, same, "left").join(reached, "first_id", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first_id", "id"))
