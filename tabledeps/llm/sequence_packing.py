@@ -11,38 +11,27 @@ its place from its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabledeps.llm import byte_bpe
 from tabledeps.llm.workspace import save
 
 END_ID = 2
 FILLINGS = 12
 TRIES = 100
 SEARCH_STEPS = 2000
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _RANKS = 1 << 44
 
 
-@lru_cache(maxsize=2)
-def _encoding(path: str) -> tiktoken.Encoding:
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def fillings(counts: np.ndarray, room: int) -> Iterator[dict[int, int]]:
     """Ways to fill ``room`` with the lengths left, least waste first and long pieces first.
 
@@ -154,13 +143,13 @@ def token_pieces(docs: DataFrame, vocabulary: str | None, capacity: int, id_col:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        tokenizer = byte_bpe.load(vocabulary)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         end = np.array([END_ID], dtype=np.uint32)
         for batch in batches:
             of, rows = [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.concatenate([encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4"), end])
+                ids = np.concatenate([tokenizer.encode(text.as_py() or "").astype("<u4"), end])
                 stop = len(ids) % capacity or capacity
                 start = number = 0
                 while start < len(ids):

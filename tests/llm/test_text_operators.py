@@ -132,6 +132,9 @@ def test_packing_places_every_token_once(spark, texts):
     import os
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    # Made-up texts: the string of a special token, and white space too long for the split pattern.
+    texts = [*texts, (9001, "a <|endoftext|> b"), (9002, "a" + " " * 1_100_000 + "b")]
     out = sequence_packing.pack_sequences(documents(spark, texts), capacity=64).collect()
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for r in out:
