@@ -16,9 +16,12 @@ from tabledeps.functions.masks import names_of
 from tabledeps.functions.names import resolve_claims
 from tabledeps.functions.text import normal_name
 from tabledeps.operators import discover, fdsets, lattice, profile, validate
+from tabledeps.operators.asof import asof_join
+from tabledeps.operators.inclusion import inclusion_dependencies
 from tabledeps.operators.search import run_search
 from tabledeps.plans import claims as claim_checks
 from tabledeps.plans import jobs
+from tabledeps.plans.repair import repair_table
 from tabledeps.sources import delimited, feed, report
 from tabledeps.streaming import batches, profiles
 
@@ -534,3 +537,31 @@ def streamed_quarantine(spark: SparkSession, tables: str, out: str | None = None
                                    f"{root}/out", f"{root}/checkpoint")
     batches.run_to_end(q)
     return spark.read.parquet(f"{root}/out/quarantine").drop("batch")
+
+
+# Across tables
+
+
+def hit_owners(spark: SparkSession, tables: str) -> DataFrame:
+    """The network and country that owned each hit's address block when it happened, beside the logged network."""
+    block = F.concat(F.substring_index("client_ip", ".", 2), F.lit(".0.0/16"))
+    logged = hits(spark, tables).select("hit_id", "asn", "ts", block.alias("ip_prefix")).dropDuplicates(["hit_id"])
+    ranges = table(spark, tables, "asn_ranges").select("ip_prefix", "valid_from", "asn", "country")
+    found = asof_join(logged, ranges, ["ip_prefix"], "ts", "valid_from")
+    owner = F.col("in_force.asn")
+    return found.select("hit_id", "asn", owner.alias("owner_asn"), F.col("in_force.country").alias("owner_country"), (F.col("asn") == owner).alias("agrees"))
+
+
+def column_inclusions(spark: SparkSession, tables: str) -> DataFrame:
+    """Columns that draw all their values from another column of any table: possible foreign keys."""
+    names = ["bot_hits", "crawlers", "asn_ranges", "crawl_lines", "feed_columns", "dep_claims"]
+    return inclusion_dependencies({name: table(spark, tables, name) for name in names})
+
+
+def repaired_hits(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Corrections that give each bot one name and one operator.
+
+    The repaired hits go to ``output``, by default a fresh folder under ``spark.checkpoint.dir``.
+    """
+    output = output or f"{report.scratch_dir(spark, 'repair')}/bot_hits"
+    return repair_table(hits(spark, tables), "bot_id", ["bot_name", "operator"], output)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tabledeps.sources.delimited import n_fields, pieces, strip_cr
 
-_TS_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
-_TS_SPACE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_INTEGER = r"^-?[0-9]+$"
+# Whole pieces only: "$" would also match before a last line end, and second 60 would become the next minute.
+_TS_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)Z\z"
+_TS_SPACE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+_INTEGER = r"^-?[0-9]+\z"
 
 SPARK_TYPES = {"timestamp": "timestamp_ntz", "bigint": "bigint", "int": "int", "string": "string"}
 
