@@ -1,8 +1,11 @@
 """Typed inputs: NULLs, NaN, signed zeros, separators inside values, lists."""
 
 from helpers import fd_set
+from pyspark.sql import functions as F
+
 from tabledeps.operators.discover import candidate_keys, fd_discover
 from tabledeps.operators.profile import distinct_count
+from tabledeps.sources.feed import convert
 
 
 def test_nulls(spark):
@@ -40,3 +43,12 @@ def test_map_column_rejected(spark):
     df = spark.createDataFrame([(1, {"a": 1})], "k int, m map<string,int>")
     with pytest.raises(TypeError):
         fd_discover(df)
+
+
+def test_pieces_of_a_feed_convert_only_as_a_whole(spark):
+    times = ["2026-03-01T10:59:59Z", "2026-03-01T10:59:60Z", "2026-03-01 10:59:59", "2026-03-01 10:59:60", "2026-03-01T10:59:59Z\r"]
+    numbers = ["12", "-7", "12\r", "12\n", "+1", "9999999999"]
+    as_time = spark.createDataFrame([(t,) for t in times], "p string").select(convert(F.col("p"), "timestamp")).collect()
+    assert [r[0] is not None for r in as_time] == [True, False, True, False, False]
+    as_int = spark.createDataFrame([(n,) for n in numbers], "p string").select(convert(F.col("p"), "int")).collect()
+    assert [r[0] for r in as_int] == [12, -7, None, None, None, None]
