@@ -8,7 +8,9 @@ under its rarest values only, and still they meet in a list.
 Documents that meet and look alike gather in clusters around the smallest id.
 Within a cluster, similarities are exact and computed in blocks that return a
 tree of links, never all pairs.  Lists are then merged for pairs from different
-clusters alone; the lists of large groups of copies are skipped that way.
+clusters alone; the lists of large groups of copies are skipped that way.  A
+list of many documents that differ is first split by further keys they share.
+Pairs that agree on enough coordinates are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -27,9 +29,14 @@ from tabledeps.llm.workspace import save
 
 COORDINATES = 24
 MATCHES = 9
+PREFIX = COORDINATES - MATCHES + 1
+DEPTH = 3
 SKETCH_BITS = 128
 ALIKE = 86
 LIKELY = 95
+GATHERINGS = 3
+OUTSIDE = 64
+PART_ROWS = 4096
 BLOCK_ROWS = 512
 _BUCKET_BITS = 18
 _FILTER_BITS = 24
@@ -87,9 +94,9 @@ def _keys(signatures: pa.Array) -> np.ndarray:
 
 
 def _posting_lists(unique: DataFrame) -> DataFrame:
-    """``id, n_shingles, sketch_a, sketch_b, keys``: the rarest keys of each document, by bucketed counts.
+    """``id, n_shingles, sketch_a, sketch_b, signature, keys``: the rarest keys of each document first, by bucketed counts.
 
-    Two documents that agree on ``MATCHES`` coordinates share one of these keys.
+    Two documents that agree on ``MATCHES`` coordinates share one of the first ``PREFIX`` keys.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,14 +113,14 @@ def _posting_lists(unique: DataFrame) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = _keys(batch.column("signature"))
-            order = np.lexsort((keys, counts[keys >> np.uint64(64 - _BUCKET_BITS)]), axis=1)[:, : COORDINATES - MATCHES + 1]
+            order = np.lexsort((keys, counts[keys >> np.uint64(64 - _BUCKET_BITS)]), axis=1)[:, : PREFIX + DEPTH - 1]
             chosen = np.take_along_axis(keys, order, axis=1).view(np.int64)
             offsets = pa.array(np.arange(len(chosen) + 1) * chosen.shape[1], pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(chosen.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "keys"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "keys"])
 
     columns = ["id", "n_shingles", "sketch_a", "sketch_b", "signature"]
-    return unique.select(*columns).mapInArrow(choose, "id long, n_shingles long, sketch_a long, sketch_b long, keys array<long>")
+    return unique.select(*columns).mapInArrow(choose, "id long, n_shingles long, sketch_a long, sketch_b long, signature binary, keys array<long>")
 
 
 def _agreement(left: str, right: str) -> Column:
@@ -123,32 +130,63 @@ def _agreement(left: str, right: str) -> Column:
 
 
 def _clusters(lists: DataFrame) -> DataFrame:
-    """``id, center``: the smallest id among the heads of a document's lists that looks alike, or its own."""
-    posts = lists.select("id", "sketch_a", "sketch_b", F.explode("keys").alias("key"))
-    heads = posts.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = posts.join(heads, "key").where("id > head").select("id", "head", "sketch_a", "sketch_b").dropDuplicates(["id", "head"])
-    head = lists.select(F.col("id").alias("head"), "sketch_a", "sketch_b").alias("h")
-    alike = met.alias("m").join(head, F.col("m.head") == F.col("h.head")).where(_agreement("m", "h") >= ALIKE)
-    centers = alike.groupBy("m.id").agg(F.min("m.head").alias("center"))
-    return lists.select("id").join(centers, "id", "left").select("id", F.coalesce("center", "id").alias("center"))
+    """``id, center``: documents that look alike, gathered around the smallest id.
+
+    Each document looks at the smallest center of every list it is in and joins
+    the smallest one that it resembles.  Later rounds bring in the documents that
+    share no list with the center itself, only with others around it.
+    """
+    posts = lists.select("id", F.explode(F.slice("keys", 1, PREFIX)).alias("key"))
+    sketch = lists.select("id", "sketch_a", "sketch_b")
+    centers = lists.select("id", F.col("id").alias("center"))
+    for _ in range(GATHERINGS):
+        held = posts.join(centers, "id")
+        heads = held.groupBy("key").agg(F.min("center").alias("head"), F.max("center").alias("high")).where("head < high")
+        met = held.join(heads, "key").where("center > head").select("id", "head").distinct()
+        pairs = met.join(sketch.alias("m"), "id").join(sketch.withColumnRenamed("id", "head").alias("h"), "head")
+        nearest = pairs.where(_agreement("m", "h") >= ALIKE).groupBy("id").agg(F.min("head").alias("nearest"))
+        centers = save(centers.join(nearest, "id", "left").select("id", F.least("center", "nearest").alias("center")), "clusters")
+    return centers
 
 
 def _pairs_across(lists: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: documents of different clusters that share a list and may be similar enough.
+    """``a, b``: documents of different clusters that agree on ``MATCHES`` coordinates and may be similar enough.
 
-    The clusters of a list are paired first, smaller ones in front, so that
-    documents of one cluster never meet and large clusters come in last.
+    In each list, the documents outside of its largest cluster meet the others.
+    Where too many are outside, the list is split by the next key that its
+    documents share: two documents that agree on ``MATCHES`` coordinates have
+    their ``n`` rarest common keys among the first ``PREFIX + n - 1`` of each.
     """
-    posts = lists.join(clusters, "id").withColumn("key", F.explode("keys")).drop("keys")
-    mixed = posts.groupBy("key").agg(F.min("center").alias("low"), F.max("center").alias("high")).where("low < high")
-    posts = save(posts.join(mixed.select("key"), "key", "left_semi"), "postings")
-    held = posts.groupBy("key", "center").count()
-    one, two = (held.select("key", F.col("center").alias(name), F.struct("count", "center").alias(f"size_{name}")) for name in ("one", "two"))
-    met = one.join(two, "key").where("size_one < size_two").select("key", "one", "two").alias("m")
+    docs = lists.join(clusters, "id")
+    facts = docs.select("id", "center", "n_shingles", "sketch_a", "sketch_b")
+    posts = docs.select("id", "center", F.posexplode(F.slice("keys", 1, PREFIX)).alias("at", "list"))
     near = (_agreement("a", "b") >= LIKELY) & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
-    pairs = met.join(posts.alias("a"), (F.col("m.key") == F.col("a.key")) & (F.col("m.one") == F.col("a.center")))
-    pairs = pairs.join(posts.alias("b"), (F.col("m.key") == F.col("b.key")) & (F.col("m.two") == F.col("b.center")) & near)
-    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    found = None
+    for depth in range(1, DEPTH + 1):
+        held = posts.groupBy("list", "center").count()
+        mixed = held.groupBy("list").agg(F.sum("count").alias("n"), F.max(F.struct("count", "center")).alias("top")).where("n > top.count")
+        mixed = mixed.select("list", F.col("top.center").alias("main"), "n", (F.col("n") - F.col("top.count")).alias("outside"))
+        posts = save(posts.join(mixed, "list"), "postings")
+        short = posts if depth == DEPTH else posts.where(F.col("outside") <= OUTSIDE)
+        parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
+        ready = short.join(facts.drop("center"), "id")
+        one = ready.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).alias("a")
+        two = ready.where("center <> main").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("b")
+        meet = (F.col("a.list") == F.col("b.list")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.center") != F.col("b.center"))
+        pairs = one.join(two, meet & near).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+        found = pairs if found is None else found.unionByName(pairs)
+        if depth < DEPTH:
+            keys = lists.select("id", F.posexplode(F.slice("keys", 1, PREFIX + depth)).alias("next", "key"))
+            posts = posts.where(F.col("outside") > OUTSIDE).select("id", "center", "list", "at").join(keys, "id").where("next > at")
+            posts = posts.select("id", "center", F.col("next").alias("at"), F.xxhash64("list", "key").alias("list"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES) for c in ("one", "two"))
+            yield batch.select(["a", "b"]).filter(pa.array((one == two).sum(1) >= MATCHES))
+
+    one, two = (lists.select(F.col("id").alias(c), F.col("signature").alias(s)) for c, s in (("a", "one"), ("b", "two")))
+    return save(found.distinct(), "met").join(one, "a").join(two, "b").mapInArrow(count, "a long, b long")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -297,7 +335,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     smallest = -(-percent // max(1, 100 - percent))
     unique = signed.where(F.col("n_shingles") >= smallest).join(first, same).where("id = first_id").dropDuplicates(["id"])
     lists = save(_posting_lists(unique), "lists")
-    clusters = save(_clusters(lists), "clusters")
+    clusters = _clusters(lists)
     pairs = save(_pairs_across(lists, clusters, percent), "pairs")
     large = clusters.groupBy("center").count().where("count > 1")
     needed = clusters.join(large, "center", "left_semi").select("id")

@@ -68,6 +68,15 @@ def test_large_cluster_is_linked_in_blocks(spark, texts, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == plain.near_groups(texts, 2)
 
 
+@pytest.mark.parametrize("outside", [0, 3])
+def test_links_between_clusters_survive_the_splitting_of_lists(spark, texts, monkeypatch, outside):
+    monkeypatch.setattr(near_duplicates, "ALIKE", near_duplicates.SKETCH_BITS + 1)  # every document is a cluster of its own
+    monkeypatch.setattr(near_duplicates, "OUTSIDE", outside)
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", 5)
+    got = near_duplicates.near_duplicates(documents(spark, texts), width=2).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == plain.near_groups(texts, 2)
+
+
 def test_no_task_compares_a_whole_cluster(spark, monkeypatch):
     # Made-up texts: near copies whose smallest look-alike is an older revision that shares half of their word pairs.
     pick = random.Random(3)
