@@ -156,9 +156,10 @@ def _pairs_across(lists: DataFrame, clusters: DataFrame, percent: int) -> DataFr
     Where too many are outside, the list is split by the next key that its
     documents share: two documents that agree on ``MATCHES`` coordinates have
     their ``n`` rarest common keys among the first ``PREFIX + n - 1`` of each.
+    A pair counts only in the list of its rarest common keys, so it is found once.
     """
     docs = lists.join(clusters, "id")
-    facts = docs.select("id", "center", "n_shingles", "sketch_a", "sketch_b")
+    facts = docs.select("id", "n_shingles", "sketch_a", "sketch_b", "keys")
     posts = docs.select("id", "center", F.posexplode(F.slice("keys", 1, PREFIX)).alias("at", "list"))
     near = (_agreement("a", "b") >= LIKELY) & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
     found = None
@@ -169,11 +170,12 @@ def _pairs_across(lists: DataFrame, clusters: DataFrame, percent: int) -> DataFr
         posts = save(posts.join(mixed, "list"), "postings")
         short = posts if depth == DEPTH else posts.where(F.col("outside") <= OUTSIDE)
         parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
-        ready = short.join(facts.drop("center"), "id")
+        ready = short.join(facts, "id").withColumn("before", F.slice("keys", 1, F.col("at"))).drop("keys")
         one = ready.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).alias("a")
         two = ready.where("center <> main").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("b")
         meet = (F.col("a.list") == F.col("b.list")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.center") != F.col("b.center"))
-        pairs = one.join(two, meet & near).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+        first = F.size(F.array_intersect("a.before", "b.before")) == depth - 1
+        pairs = one.join(two, meet & near & first).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         found = pairs if found is None else found.unionByName(pairs)
         if depth < DEPTH:
             keys = lists.select("id", F.posexplode(F.slice("keys", 1, PREFIX + depth)).alias("next", "key"))
