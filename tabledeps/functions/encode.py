@@ -68,7 +68,8 @@ class EncodedTable:
     ``fields[i]`` lists the physical fields that together encode logical
     column ``i``: its code, plus a rank field when some of its values share a
     code.  ``n_distinct[i]`` is the exact number of distinct values of column
-    ``i``, NULL counted as one value.
+    ``i``, NULL counted as one value.  ``largest[i]`` is the number of
+    rows of its most frequent code.
 
     ``stripped[i]`` (for near-unique columns) holds only the rows whose code
     of column ``i`` occurs on more than one row.  A row whose value of ``i``
@@ -97,6 +98,7 @@ class EncodedTable:
     pair_rows: dict[tuple[int, int], int] = field(default_factory=dict)
     pairs_tried: set[tuple[int, int]] = field(default_factory=set)
     _persisted: list[DataFrame] = field(default_factory=list)
+    largest: list[int] = field(default_factory=list)
     _folder: str | None = None
 
     @property
@@ -200,11 +202,14 @@ def encode(
     columns: list[str] | None = None,
     slice_cols: list[str] | None = None,
     persist: bool = True,
+    reread: bool = True,
 ) -> EncodedTable:
     """Encode ``columns`` of ``df`` as exact bigint code fields.
 
     ``slice_cols`` are carried through unchanged (as ``_s0``, ``_s1``, ...)
-    so that a search can run separately per slice.
+    so that a search can run separately per slice.  ``reread`` keeps the
+    encoded table, its stripped copies and a pre-aggregate cached for many
+    jobs; without it there is no pre-aggregate, and each read filters anew.
     """
     columns = list(columns) if columns is not None else list(df.columns)
     _check_columns(df, columns)
@@ -220,6 +225,7 @@ def encode(
     n_distinct = [0] * n
     repeated_rows = [0] * n
     repeated_codes = [0] * n
+    largest = [0] * n
     colliding: list[int] = []
     persisted: list[DataFrame] = []
     stats = None
@@ -233,6 +239,7 @@ def encode(
                 F.sum(F.when(F.col("n_values") > 1, 1).otherwise(0)).alias("n_shared"),
                 F.sum(F.when(F.col("n_rows") > 1, F.col("n_rows")).otherwise(0)).alias("rep_rows"),
                 F.sum(F.when(F.col("n_rows") > 1, 1).otherwise(0)).alias("rep_codes"),
+                F.max("n_rows").alias("largest"),
             )
             .collect()
         )
@@ -241,6 +248,7 @@ def encode(
             n_distinct[i] = int(r["n_distinct"])
             repeated_rows[i] = int(r["rep_rows"])
             repeated_codes[i] = int(r["rep_codes"])
+            largest[i] = int(r["largest"])
             if r["n_shared"]:
                 colliding.append(i)
     fields = [[f"h{i}"] for i in range(n)]
@@ -250,10 +258,6 @@ def encode(
         fields[i].append(f"r{i}")
     keep = [f"_s{k}" for k in range(len(slice_cols))] + [f for fs in fields for f in fs]
     enc_df = out.select(*keep)
-    if persist:
-        enc_df = enc_df.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(enc_df)
-    n_rows = enc_df.count()
     folder = None
     if persist and enc_df.sparkSession.sparkContext.getCheckpointDir():
         # Every validation job reads the encoded table; a copy in the shared
@@ -261,11 +265,11 @@ def encode(
         # the scan, the statistics and the tie-break joins.
         folder = report.scratch_dir(enc_df.sparkSession, "encoded")
         enc_df.write.parquet(f"{folder}/table")
-        saved = enc_df.sparkSession.read.schema(enc_df.schema).parquet(f"{folder}/table").persist(StorageLevel.MEMORY_AND_DISK)
-        enc_df.unpersist()
-        persisted.remove(enc_df)
-        enc_df = saved
+        enc_df = enc_df.sparkSession.read.schema(enc_df.schema).parquet(f"{folder}/table")
+    if persist and (reread or folder is None):
+        enc_df = enc_df.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(enc_df)
+    n_rows = enc_df.count()
     stripped: dict[int, DataFrame] = {}
     stripped_rows: dict[int, int] = {}
     for i in range(n):
@@ -274,12 +278,16 @@ def encode(
         codes = stats.where((F.col("col") == i) & (F.col("n_rows") > 1)).select(F.col("h").alias(f"h{i}"))
         if repeated_codes[i] <= _BROADCAST_ROWS:
             codes = F.broadcast(codes)
-        # Many jobs read a stripped copy; cached, it is filtered from all rows once.
-        part = enc_df.join(codes, f"h{i}", "left_semi").select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(part)
+        part = enc_df.join(codes, f"h{i}", "left_semi").select(*keep)
+        if reread:
+            # Many jobs read a stripped copy; cached, it is filtered from all rows once.
+            part = part.persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(part)
         stripped[i] = part
         stripped_rows[i] = repeated_rows[i]
-    base, base_cols, base_rows = _base(enc_df, fields, n_distinct, stripped, n_rows, len(slice_cols))
+    base, base_cols, base_rows = None, 0, 0
+    if reread:
+        base, base_cols, base_rows = _base(enc_df, fields, n_distinct, stripped, n_rows, len(slice_cols))
     if base is not None:
         persisted.append(base)
     return EncodedTable(
@@ -295,6 +303,7 @@ def encode(
         base_cols=base_cols,
         base_rows=base_rows,
         _persisted=persisted,
+        largest=largest,
         _folder=folder,
     )
 

@@ -64,12 +64,16 @@ class Lattice:
             u = universe & ~bit(a)
             self.cands[a] = {bit(b) for b in positions(u)} if self.max_lhs >= 1 else set()
 
-    def add_masks(self, masks: Iterable[int]) -> None:
-        fresh = [m for m in set(masks) if m not in self.masks]
+    def add_masks(self, masks: Iterable[int], rhs: Iterable[int] | None = None) -> None:
+        """Refute by ``masks``; those that are known for some right sides only name them in ``rhs``."""
+        if rhs is None:
+            fresh = [m for m in set(masks) if m not in self.masks]
+            self.masks.update(fresh)
+        else:
+            fresh = list(set(masks))
         if not fresh:
             return
-        self.masks.update(fresh)
-        for a in self.rhs:
+        for a in self.rhs if rhs is None else rhs:
             ua = self.universe & ~bit(a)
             relevant = maximal(m & ua for m in fresh if not m & bit(a))
             neg = self.neg[a]
@@ -429,7 +433,10 @@ def run_search(
     columns = list(columns) if columns is not None else list(df.columns)
     if max_lhs is not None and max_lhs < 1:
         raise ValueError("max_lhs must be at least 1")
-    enc = encode(df, columns, slice_cols=slice_cols)
+    from tabledeps.operators.passes import search_in_passes
+
+    in_passes = not slice_cols and len(columns) <= MAX_COLUMNS
+    enc = encode(df, columns, slice_cols=slice_cols, reread=not in_passes)
     try:
         index = {c: i for i, c in enumerate(columns)}
         rhs_idx = [index[c] for c in rhs] if rhs is not None else None
@@ -438,7 +445,8 @@ def run_search(
             universe = 0
             for c in lhs_columns:
                 universe |= bit(index[c])
-        res = search(enc, rhs=rhs_idx, lhs_universe=universe, max_lhs=max_lhs, state=state, on_progress=on_progress)
+        find = search_in_passes if in_passes else search
+        res = find(enc, rhs=rhs_idx, lhs_universe=universe, max_lhs=max_lhs, state=state, on_progress=on_progress)
         res.slice_names = list(slice_cols or [])
         return res
     finally:
