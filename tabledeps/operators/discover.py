@@ -171,15 +171,12 @@ def candidate_keys(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     """
     columns = list(columns) if columns is not None else list(df.columns)
     n = len(columns)
-    # A key determines every column: add a column that is unique per distinct
-    # row and search for its determinants among the real columns.
-    row_id = "__row__"
-    while row_id in columns:
-        row_id += "_"
-    codes = F.xxhash64(*[F.col(c) for c in columns]) if columns else F.lit(0)
-    with_id = df.select(*columns, F.struct(*columns, codes.alias("_h")).alias(row_id)) if columns else df
-    res = run_search(with_id, columns + [row_id], rhs=[row_id], lhs_columns=columns)
-    keys = sorted(x for x, _ in res.fds())
+    # Two distinct rows differ on some column, whose refuting masks hold all
+    # they agree on.  A key is a set that none of these masks holds.
+    refuting = run_search(df, columns).lattices[()].neg
+    keyed = Lattice(n + 1, [n], full_mask(n), None)
+    keyed.add_masks(g for masks in refuting.values() for g in masks)
+    keys = sorted(keyed.cands[n])
     schema = T.StructType(
         [T.StructField("attrs", T.ArrayType(T.StringType(), False), False), T.StructField("n_columns", T.IntegerType(), False)]
     )
