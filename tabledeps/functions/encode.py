@@ -158,18 +158,49 @@ def _check_columns(df: DataFrame, columns: list[str]) -> None:
             )
 
 
+# Types of at most 64 bits: ``xxhash64`` gives each of their values a code of its own.
+_FIXED = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def value_stats(coded: DataFrame, n: int) -> DataFrame:
     """Per column: distinct values and codes shared by several values.
 
-    ``coded`` holds ``v0..v{n-1}`` (values) and ``h0..h{n-1}`` (codes).  One
-    grouping-sets aggregation per chunk of columns finds the distinct
-    (code, value) pairs of each column; a second counts values per code.
+    ``coded`` holds ``v0..v{n-1}`` (values) and ``h0..h{n-1}`` (codes).
     Returns ``(col, h, n_values, n_rows)`` for every code of every column.
+    Cells of fixed width and text are counted in rows of one column each, so
+    that a task holds no more than the cell itself for a distinct value.
+    """
+    kinds = {i: coded.schema[f"v{i}"].dataType for i in range(n)}
+    cells = []
+    for i, kind in kinds.items():
+        fixed, text = isinstance(kind, _FIXED), kind == T.StringType()
+        if fixed or text:
+            value = F.when(F.col(f"v{i}").isNotNull(), F.xxhash64(f"v{i}")) if fixed else F.lit(None).cast("long")
+            cells.append(
+                F.struct(
+                    F.lit(i).alias("col"), F.col(f"h{i}").alias("h"), value.alias("w"),
+                    (F.col(f"v{i}") if text else F.lit(None).cast("string")).alias("t"),
+                )
+            )
+    others = [i for i, kind in kinds.items() if not isinstance(kind, _FIXED) and kind != T.StringType()]
+    if not cells:
+        return _wide_value_stats(coded, others)
+    each = coded.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    values = each.groupBy("col", "h", "w", "t").agg(F.count(F.lit(1)).alias("_n"))
+    out = values.groupBy("col", "h").agg(F.count(F.lit(1)).alias("n_values"), F.sum("_n").alias("n_rows"))
+    return out.unionByName(_wide_value_stats(coded, others)) if others else out
+
+
+def _wide_value_stats(coded: DataFrame, columns: list[int]) -> DataFrame:
+    """The same for columns of any type.
+
+    One grouping-sets aggregation per chunk of columns finds the distinct
+    (code, value) pairs of each column; a second counts values per code.
     """
     per_job = GROUPING_BITS // 2
     parts = []
-    for start in range(0, n, per_job):
-        idx = list(range(start, min(n, start + per_job)))
+    for start in range(0, len(columns), per_job):
+        idx = columns[start : start + per_job]
         grouping = [f"h{i}" for i in idx] + [f"v{i}" for i in idx]
         width = len(grouping)
         sets = [[f"h{i}", f"v{i}"] for i in idx]

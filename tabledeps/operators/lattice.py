@@ -1,43 +1,101 @@
 """Whole-lattice operators for narrow column lists: agree sets and approximate FDs.
 
-Both count every subset of a short column list in one grouping-sets
-aggregation, so the number of Spark jobs does not depend on the data and no
-pair of rows is ever materialised.
+Both need the row counts of every subset of a short column list.  The rows are
+combined to their distinct tuples with counts, and dealt to tasks once per
+column, from the one whose most frequent value has the fewest rows to the one
+with the most.  Every subset that holds the dealt column has its groups whole
+within the tasks, which count all these subsets at once; then the column is
+dropped and the tuples are combined again.  No pair of rows is ever
+materialised, and the rows are shuffled once or twice per column, not once per
+subset.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabledeps.functions.masks import bit, bit_col, names_of, not_bits, popcount, positions
+from tabledeps.functions.encode import EncodedTable, encode
+from tabledeps.functions.masks import bit, bit_col, names_of
 from tabledeps.operators.fdsets import fd_minimize
+from tabledeps.operators.passes import ROWS_PER_TASK, small_codes
 
-# g3 errors aggregate 2^n grouping sets in one plan.
+# g3 errors of 2^n column sets are counted.
 MAX_LATTICE_COLUMNS = 12
 
-# Column sets counted in one aggregation for the agree sets.
+# Column sets whose pairs of rows a task hands over together.
 _SETS_PER_JOB = 1024
 
-# A column whose repeated values cover at most this share of the rows gets
-# its pairs counted on those rows alone.
-_STRIPPED_SHARE = 0.5
-
-# Repeated-value lists of at most this many rows are broadcast.
-_BROADCAST_ROWS = 2_000_000
-
 
 def _check(cols: Sequence[str]) -> None:
     if len(cols) > MAX_LATTICE_COLUMNS:
         raise ValueError(f"lattice operators take at most {MAX_LATTICE_COLUMNS} columns, got {len(cols)}")
 
 
-def _gid(width: int, present: int) -> int:
-    """grouping_id of a set given as a mask over columns (first column highest bit)."""
-    return sum(1 << (width - 1 - p) for p in range(width) if not present & bit(p))
+def _subsets(codes: dict[int, np.ndarray], order: Sequence[int], mask: int, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """``mask`` with every subset of the columns ``order``, and the group of each row under it."""
+    yield mask, groups
+    for k, j in enumerate(order):
+        finer = pd.factorize(groups * (codes[j].max() + 1) + codes[j])[0]
+        yield from _subsets(codes, order[k + 1 :], mask | bit(j), finer)
+
+
+def _within_tasks(fields: dict[int, list[str]], count: Callable[[dict, np.ndarray, pa.Table], Iterator[pa.RecordBatch]]) -> Callable:
+    """A task that counts the subsets of its tuples, whose rows are in ``_n``."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if batches:
+            table = pa.Table.from_batches(batches)
+            codes = {j: small_codes(table, of_column) for j, of_column in fields.items()}
+            yield from count(codes, table["_n"].to_numpy(), table)
+
+    return work
+
+
+def _sums(groups: np.ndarray, n: np.ndarray) -> np.ndarray:
+    out = np.zeros(groups.max() + 1, dtype=np.int64)
+    np.add.at(out, groups, n)
+    return out
+
+
+def _dealt(enc: EncodedTable, tuples: DataFrame) -> Iterator[tuple[list[int], DataFrame, DataFrame]]:
+    """The columns still in use, their tuples, and these dealt by the first of the columns, once per column.
+
+    ``_n`` is the sum of ``_n`` over the rows of a tuple, ``_m`` the most rows
+    that one value of the column dropped last has within the tuple.
+    """
+    order = sorted(range(len(enc.columns)), key=lambda j: (enc.largest[j], -enc.n_distinct[j], j))
+    kept: list[DataFrame] = []
+    for k in range(len(order)):
+        keys = [f for j in order[k:] for f in enc.fields[j]]
+        tuples = tuples.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.max("_n").alias("_m")).persist(StorageLevel.MEMORY_AND_DISK)
+        tasks = max(1, -(-tuples.count() // ROWS_PER_TASK))
+        kept.append(tuples)
+        if len(kept) > 2:
+            kept.pop(0).unpersist()
+        yield order[k:], tuples, tuples.drop("_m").repartition(tasks, *enc.fields[order[k]])
+    for tuples in kept:
+        tuples.unpersist()
+
+
+def _equal_pairs(order: Sequence[int], at_once: int) -> Callable:
+    """Ordered pairs of rows that agree on every set with column ``order[0]``, ``at_once`` sets a batch."""
+
+    def count(codes: dict[int, np.ndarray], n_rows: np.ndarray, _: pa.Table) -> Iterator[pa.RecordBatch]:
+        sets = _subsets(codes, order[1:], bit(order[0]), codes[order[0]])
+        pairs = ((mask, int((g * (g - 1)).sum())) for mask, groups in sets for g in [_sums(groups, n_rows)])
+        while some := list(islice(pairs, at_once)):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*some)], names=["mask", "pairs"])
+
+    return count
 
 
 def agree_sets(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -49,128 +107,114 @@ def agree_sets(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     (-1)^{|T|-|S|} N(T)`` (Möbius inversion), and ``S`` is an agree set iff
     ``E(S) > 0``.  Group counts are summed as decimals, so no count overflows.
 
-    All ``2^n`` column sets are counted, in batches, so every further column
-    doubles the work.
+    All ``2^n`` column sets are counted, so every further column doubles the
+    work of the tasks.
     """
     names = list(cols)
     n = len(names)
-    spark = df.sparkSession
-    cols = [f"_c{i}" for i in range(n)]
-    distinct = df.select(*[F.col(c).alias(a) for c, a in zip(names, cols)]).distinct().persist()
-    d = distinct.count()
     pairs = np.zeros(1 << n, dtype=object)
-    pairs[0] = d * (d - 1)
-    for low in range(1, 1 << n, _SETS_PER_JOB):
-        masks = range(low, min(low + _SETS_PER_JOB, 1 << n))
-        gid_to_mask = {_gid(n, m): m for m in masks}
-        counted = (
-            distinct.groupingSets([names_of(m, cols) for m in masks], *cols)
-            .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).cast("decimal(38,0)").alias("_c"))
-            .groupBy("_g")
-            .agg(F.sum(F.col("_c") * (F.col("_c") - 1)).alias("_p"))
-        )
-        for r in counted.collect():
-            pairs[gid_to_mask[int(r["_g"])]] = int(r["_p"])
-    distinct.unpersist()
+    enc = encode(df.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(names)]), reread=False)
+    try:
+        distinct = enc.df.distinct().withColumn("_n", F.lit(1).cast("long"))
+        for order, tuples, dealt in _dealt(enc, distinct):
+            if not pairs[0]:
+                d = int(tuples.agg(F.sum("_n")).collect()[0][0] or 0)
+                pairs[0] = d * (d - 1)
+
+            counted = dealt.mapInArrow(_within_tasks({j: enc.fields[j] for j in order}, _equal_pairs(order, _SETS_PER_JOB)), "mask long, pairs long")
+            for r in counted.groupBy("mask").agg(F.sum(F.col("pairs").cast("decimal(38,0)")).alias("pairs")).collect():
+                pairs[r["mask"]] = int(r["pairs"])
+    finally:
+        enc.release()
     for i in range(n):
         halves = pairs.reshape(-1, 2, 1 << i)
         halves[:, 0] -= halves[:, 1]
     out = [(names_of(int(s), names),) for s in np.flatnonzero(pairs > 0)]
-    return spark.createDataFrame(out, "attrs array<string>")
+    return df.sparkSession.createDataFrame(out, "attrs array<string>")
+
+
+def _removed_within(order: Sequence[int]) -> Callable:
+    """Rows to remove for every left side with column ``order[0]`` and right side among the others."""
+
+    def count(codes: dict[int, np.ndarray], n_rows: np.ndarray, _: pa.Table) -> Iterator[pa.RecordBatch]:
+        total = int(n_rows.sum())
+        found = []
+        for mask, groups in _subsets(codes, order[1:], bit(order[0]), codes[order[0]]):
+            for a in order[1:]:
+                if not mask & bit(a):
+                    found.append((mask, a, total - int(_most(groups, codes[a], n_rows)[0].sum())))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["lhs_mask", "a", "n_removed"])
+
+    return count
+
+
+def _most(groups: np.ndarray, values: np.ndarray, n_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per group, the rows of its most frequent value, and all its rows."""
+    pairs, keys = pd.factorize(groups * (values.max() + 1) + values)
+    n = _sums(pairs, n_rows)
+    most = np.zeros(groups.max() + 1, dtype=np.int64)
+    np.maximum.at(most, keys // (values.max() + 1), n)
+    return most, _sums(groups, n_rows)
 
 
-def _repeated_share(src: DataFrame, cols: list[str], total: int) -> dict[int, tuple[int, int]]:
-    """Per column: rows whose value occurs more than once, and those values.
+def _most_frequent(order: Sequence[int], fields: dict[int, list[str]]) -> Callable:
+    """For every left side among ``order[1:]``, per value of it, its rows and those of the most frequent ``order[0]``.
 
-    One grouping-sets aggregation over all columns; only the per-column
-    totals reach the driver.
+    A value of ``order[0]`` has all its rows in one task; a value of the left side may occur in many.
     """
-    n = len(cols)
-    counts = src.groupingSets([[c] for c in cols], *cols).agg(
-        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("_n")
-    )
-    rows = (
-        counts.where(F.col("_n") > 1)
-        .groupBy("_g")
-        .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("values"))
-        .collect()
-    )
-    by_gid = {int(r["_g"]): (int(r["rows"]), int(r["values"])) for r in rows}
-    return {i: by_gid.get(_gid(n, bit(i)), (0, 0)) for i in range(n)}
+    keys = [f for j in order[1:] for f in fields[j]]
 
+    def count(codes: dict[int, np.ndarray], n_rows: np.ndarray, table: pa.Table) -> Iterator[pa.RecordBatch]:
+        every = np.zeros(len(n_rows), dtype=np.int64)
+        for mask, groups in _subsets(codes, order[1:], 0, every):
+            if mask:
+                most, rows = _most(groups, codes[order[0]], n_rows)
+                first = np.unique(groups, return_index=True)[1]
+                held = {f for j in order[1:] if mask & bit(j) for f in fields[j]}
+                values = [table[f].to_numpy()[first] if f in held else np.zeros(len(first), dtype=np.int64) for f in keys]
+                arrays = [np.full(len(first), mask, dtype=np.int64), *values, most, rows]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["lhs_mask", *keys, "_m", "_s"])
 
-def _g3_part(table: DataFrame, cols: list[str], plan: dict[int, list[int]]) -> DataFrame:
-    """g3 removals for the (set, right side) pairs in ``plan``, over ``table``."""
-    n = len(cols)
-    sets = sorted(plan)
-    counts = table.groupingSets([names_of(m, cols) for m in sets], *cols).agg(
-        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("_n")
-    )
-    present = F.create_map(*[x for m in sets for x in (F.lit(_gid(n, m)), F.array(*[F.lit(a) for a in plan[m]]))])
-    mask_of_gid = F.create_map(*[x for m in sets for x in (F.lit(_gid(n, m)), F.lit(m).cast("long"))])
-    per_a = counts.select("_g", "_n", *cols, F.explode(F.element_at(present, F.col("_g"))).alias("_a"))
-    keyed = per_a.select(
-        "_g", "_a", "_n",
-        *[F.when(F.col("_a") == F.lit(i), F.lit(None)).otherwise(F.col(c)).alias(c) for i, c in enumerate(cols)],
-    )
-    removed = (
-        keyed.groupBy("_g", "_a", *cols)
-        .agg(F.max("_n").alias("_m"), F.sum("_n").alias("_s"))
-        .groupBy("_g", "_a")
-        .agg(F.sum(F.col("_s") - F.col("_m")).cast("long").alias("n_removed"))
-    )
-    return removed.select(
-        (F.element_at(mask_of_gid, F.col("_g")).bitwiseAND(not_bits(bit_col(F.col("_a"))))).alias("lhs_mask"),
-        F.col("_a").cast("int").alias("a"),
-        "n_removed",
-    )
+    return count
 
 
-def g3_lattice(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def g3_lattice(df: DataFrame, cols: Sequence[str], max_error: float | None = None) -> tuple[DataFrame, int]:
     """g3 error of every candidate ``X -> A`` over ``cols``.
 
-    One grouping set per subset ``S`` of two or more columns counts its rows
-    per value; every ``A`` in ``S`` then regroups those counts by ``S - A``,
-    keeping the most frequent ``A`` value per group.  Returns
-    ``(lhs_mask, a, n_removed)`` and the row count.
-
-    A row whose value of some column of ``X`` occurs once is alone in its
-    ``X`` group and is never removed, so a pair whose ``X`` holds a
-    near-unique column is counted on the rows where that column repeats.
+    Returns ``(lhs_mask, a, n_removed)`` and the row count.  With
+    ``max_error``, left sides may be missing whose error is above it: where
+    all coarser columns together leave too many rows to remove for ``A``, so
+    does every left side among them.
     """
     _check(cols)
-    n = len(cols)
-    masks = [m for m in range(1, 1 << n) if popcount(m) >= 2]
-    spark = df.sparkSession
-    src = df.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)])
-    total = src.count()
-    if not masks or total == 0:
-        return spark.createDataFrame([], "lhs_mask bigint, a int, n_removed bigint"), total
-    cols = [f"_c{i}" for i in range(n)]
-    repeated = _repeated_share(src, cols, total)
-    strippable = {i: r for i, (r, _) in repeated.items() if r <= _STRIPPED_SHARE * total}
-    plans: dict[int | None, dict[int, list[int]]] = {}
-    for m in masks:
-        for a in positions(m):
-            lhs = m & ~bit(a)
-            options = [j for j in positions(lhs) if j in strippable]
-            source = min(options, key=lambda j: strippable[j]) if options else None
-            plans.setdefault(source, {}).setdefault(m, []).append(a)
-    parts = []
-    for source, plan in plans.items():
-        table = src
-        if source is not None:
-            c = cols[source]
-            values = (
-                src.groupBy(c).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select(F.col(c).alias("_v"))
-            )
-            right = F.broadcast(values) if repeated[source][1] <= _BROADCAST_ROWS else values
-            table = src.join(right, src[c].eqNullSafe(right["_v"]), "left_semi")
-        parts.append(_g3_part(table, cols, plan))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, total
+    schema = "lhs_mask long, a int, n_removed long"
+    enc = encode(df.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)]), reread=False)
+    found: list[tuple[int, int, int]] = []
+    dropped = None
+    try:
+        for order, tuples, dealt in _dealt(enc, enc.df.withColumn("_n", F.lit(1).cast("long"))):
+            fields = {j: enc.fields[j] for j in order}
+            if dropped is not None:
+                a, finer, of_finer = dropped
+                least = tuples.agg(F.sum(F.col("_n") - F.col("_m"))).collect()[0][0] or 0
+                if max_error is None or least <= max_error * enc.n_rows:
+                    found += _removed_across(finer, of_finer, enc, a)
+            if len(order) > 1:
+                counted = dealt.mapInArrow(_within_tasks(fields, _removed_within(order)), "lhs_mask long, a long, n_removed long")
+                found += [tuple(r) for r in counted.groupBy("lhs_mask", "a").agg(F.sum("n_removed")).collect()]
+            dropped = order[0], order, dealt
+    finally:
+        enc.release()
+    return df.sparkSession.createDataFrame(found, schema), enc.n_rows
+
+
+def _removed_across(order: Sequence[int], dealt: DataFrame, enc: EncodedTable, a: int) -> list[tuple[int, int, int]]:
+    fields = {j: enc.fields[j] for j in order}
+    keys = ["lhs_mask", *[f for j in order[1:] for f in fields[j]]]
+    schema = ", ".join(f"{c} long" for c in (*keys, "_m", "_s"))
+    per_value = dealt.mapInArrow(_within_tasks(fields, _most_frequent(order, fields)), schema).groupBy(*keys).agg(F.max("_m").alias("_m"), F.sum("_s").alias("_s"))
+    return [(r[0], a, r[1]) for r in per_value.groupBy("lhs_mask").agg(F.sum(F.col("_s") - F.col("_m"))).collect()]
 
 
 def approx_fd_discover(df: DataFrame, cols: Sequence[str], max_error: float = 0.01) -> DataFrame:
@@ -179,7 +223,7 @@ def approx_fd_discover(df: DataFrame, cols: Sequence[str], max_error: float = 0.
     Repeated rows count.  Exact FDs appear with g3 0.
     """
     cols = list(cols)
-    g3, total = g3_lattice(df, cols)
+    g3, total = g3_lattice(df, cols, max_error)
     names = F.array(*[F.lit(c) for c in cols])
     # removed / total <= max_error, compared on integers where possible.
     scale = 1_000_000

@@ -106,7 +106,8 @@ def refuting_masks(codes: dict[int, np.ndarray], varying: np.ndarray, lattice: L
     return largest_masks(np.unique(np.concatenate(every)), n)
 
 
-def _small_codes(table: pa.Table, fields: Sequence[str]) -> np.ndarray:
+def small_codes(table: pa.Table, fields: Sequence[str]) -> np.ndarray:
+    """One column, which may have several fields, as small numbers."""
     codes = np.zeros(table.num_rows, dtype=np.int64)
     for f in fields:
         part = pd.factorize(table[f].to_numpy())[0]
@@ -122,7 +123,7 @@ def _decide(fields: dict[int, list[str]], lattice: Lattice, order: Sequence[int]
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        codes = {j: _small_codes(table, of_column) for j, of_column in fields.items()}
+        codes = {j: small_codes(table, of_column) for j, of_column in fields.items()}
         masks = refuting_masks(codes, table["_v"].to_numpy(), lattice, order)
         yield pa.RecordBatch.from_arrays([pa.array(masks)], names=["mask"])
 
@@ -160,6 +161,7 @@ def search_in_passes(
     state: dict | None = None,
     on_progress: Callable[[dict], None] | None = None,
     sample_rows: int | None = None,
+    known: dict[int, list[int]] | None = None,
 ) -> SearchResult:
     """All minimal FDs of an encoded table of at most 63 columns, without slices; see the module docstring.
 
@@ -171,6 +173,8 @@ def search_in_passes(
     lattice = Lattice(n, rhs, universe, max_lhs)
     order = sorted(positions(universe), key=lambda j: (enc.largest[j], -enc.n_distinct[j], j))
     result = SearchResult(columns=enc.columns, rhs=rhs, universe=universe, max_lhs=max_lhs, lattices={(): lattice})
+    for a, masks in (known or {}).items():
+        lattice.add_masks(masks, [a])
     done = 0
     if state and state.get("order") == order:
         done = state["done"]

@@ -30,7 +30,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -428,8 +428,12 @@ def run_search(
     lhs_columns: Sequence[str] | None = None,
     state: dict | None = None,
     on_progress: Callable[[dict], None] | None = None,
+    known: dict[int, list[int]] | None = None,
 ) -> SearchResult:
-    """Encode ``df`` and search it; the encoded copy is released afterwards."""
+    """Encode ``df`` and search it; the encoded copy is released afterwards.
+
+    ``known`` gives refuting masks per right side, found on some of the rows before.
+    """
     columns = list(columns) if columns is not None else list(df.columns)
     if max_lhs is not None and max_lhs < 1:
         raise ValueError("max_lhs must be at least 1")
@@ -445,7 +449,7 @@ def run_search(
             universe = 0
             for c in lhs_columns:
                 universe |= bit(index[c])
-        find = search_in_passes if in_passes else search
+        find = partial(search_in_passes, known=known) if in_passes else search
         res = find(enc, rhs=rhs_idx, lhs_universe=universe, max_lhs=max_lhs, state=state, on_progress=on_progress)
         res.slice_names = list(slice_cols or [])
         return res
