@@ -524,9 +524,9 @@ def streamed_claim_windows(spark: SparkSession, tables: str, checkpoint: str | N
 
     checkpoint = checkpoint or report.scratch_dir(spark, "stream-windows")
     todo = checkable(_hit_claims(spark, tables))
-    q, schema, keys, rhs_cols = profiles.stream_claim_windows(_stream_of(spark, tables, "bot_hits"), todo, "ts", checkpoint)
+    q = profiles.stream_claim_windows(_stream_of(spark, tables, "bot_hits"), todo, "ts", checkpoint)
     batches.run_to_end(q)
-    return profiles.current_windows(spark, checkpoint, schema, keys, rhs_cols)
+    return profiles.current_windows(spark, checkpoint)
 
 
 def streamed_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

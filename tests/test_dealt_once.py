@@ -41,3 +41,28 @@ def test_approximate_fds_copy_no_rows_per_column_set(spark, rows, few_copies):
             if not x >> a & 1 and brute.g3(rows, [i for i in range(5) if x >> i & 1], a)[0] <= 0.1 * len(rows):
                 ok.add((x, a))
     assert got == {(x, a) for x, a in ok if not any((y, a) in ok for y in range(1, x) if y & x == y)}
+
+
+def test_streamed_claims_hold_no_state_per_claim(spark, scratch):
+    pick = random.Random(9)
+    start = datetime.datetime(2026, 3, 1)
+    # Made-up readings; both zeros and NULL occur, and late rows break claims of earlier hours.
+    made = [(start + datetime.timedelta(minutes=pick.randrange(300)), pick.randrange(12), pick.choice([0.0, -0.0, None]), pick.choice(["x", "1:x", None])) for _ in range(90)]
+    claims = [(1, ["a"], ["b"]), (2, ["a", "b"], ["c"]), (3, ["c"], ["a", "b"])]
+    for part in (made[:30], made[30:60], made[60:]):
+        spark.createDataFrame(part, "ts timestamp_ntz, a int, b double, c string").coalesce(1).write.mode("append").parquet(f"{scratch}/rows")
+        stream = batches.file_stream(spark, f"{scratch}/rows", spark.read.parquet(f"{scratch}/rows").schema)
+        query = profiles.stream_claim_windows(stream, claims, "ts", f"{scratch}/checkpoint")
+        query = query[0] if isinstance(query, tuple) else query
+        batches.run_to_end(query)
+        assert not query.lastProgress["stateOperators"]
+    got = {(r["claim_id"], r["window_start"]): (r["n_rows"], r["holds"]) for r in profiles.current_windows(spark, f"{scratch}/checkpoint").collect()}
+    want = {}
+    for claim, lhs, rhs in claims:
+        for hour in {r[0].replace(minute=0) for r in made}:
+            mine = [dict(zip(("ts", "a", "b", "c"), r)) for r in made if r[0].replace(minute=0) == hour]
+            seen = {}
+            for r in mine:
+                seen.setdefault(tuple(r[c] for c in lhs), set()).add(tuple(r[c] for c in rhs))
+            want[claim, hour] = (len(mine), all(len(s) == 1 for s in seen.values()))
+    assert got == want
