@@ -66,3 +66,12 @@ def test_streamed_claims_hold_no_state_per_claim(spark, scratch):
                 seen.setdefault(tuple(r[c] for c in lhs), set()).add(tuple(r[c] for c in rhs))
             want[claim, hour] = (len(mine), all(len(s) == 1 for s in seen.values()))
     assert got == want
+def test_streamed_fds_hold_no_state_per_column_set(spark, rows, scratch):
+    for part in (rows[:50], rows[50:], [(1, 1, 1, 1, 1), (1, 2, 2, 2, 2)]):
+        spark.createDataFrame(part, ", ".join(f"{c} int" for c in NAMES)).coalesce(1).write.mode("append").parquet(f"{scratch}/rows")
+        stream = batches.file_stream(spark, f"{scratch}/rows", spark.read.parquet(f"{scratch}/rows").schema)
+        query = profiles.stream_minimal_fds(stream, NAMES, f"{scratch}/checkpoint")
+        batches.run_to_end(query)
+        assert not query.lastProgress["stateOperators"]
+    rows = rows + [(1, 1, 1, 1, 1), (1, 2, 2, 2, 2)]
+    assert fd_set(profiles.current_fds(spark, f"{scratch}/checkpoint"), NAMES) == brute.minimal_fds(rows, 5)
