@@ -75,3 +75,8 @@ def test_streamed_fds_hold_no_state_per_column_set(spark, rows, scratch):
         assert not query.lastProgress["stateOperators"]
     rows = rows + [(1, 1, 1, 1, 1), (1, 2, 2, 2, 2)]
     assert fd_set(profiles.current_fds(spark, f"{scratch}/checkpoint"), NAMES) == brute.minimal_fds(rows, 5)
+
+
+def test_agree_sets_copy_no_rows_per_column_set(spark, rows, few_copies):
+    df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in NAMES))
+    assert {sum(1 << NAMES.index(c) for c in r["attrs"]) for r in lattice.agree_sets(df, NAMES).collect()} == brute.agree_sets(rows, 5)
