@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabledeps.functions.encode import encode
-from tabledeps.functions.masks import bit, mask_of
+from tabledeps.functions.masks import mask_of
 from tabledeps.operators.profile import subset_cardinalities
-from tabledeps.operators.search import validate_sets
+from tabledeps.operators.search import run_search
 
 
 def fd_check(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str]) -> DataFrame:
@@ -36,23 +35,21 @@ def fd_check(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str]) -> DataFrame
 def determined_by(df: DataFrame, lhs_sets: Sequence[Sequence[str]], columns: Sequence[str] | None = None) -> dict[tuple, set[str]]:
     """For each left side, the columns it determines (its own included).
 
-    All left sides are checked in one aggregation over exact column codes.
+    One search among the columns of the left sides, no longer than the longest
+    of them, refutes exactly those pairs that fail.
     """
     columns = list(columns) if columns is not None else list(df.columns)
     index = {c: i for i, c in enumerate(columns)}
-    masks = [mask_of(index[c] for c in s) for s in lhs_sets]
-    enc = encode(df, columns)
-    try:
-        varying: dict[int, int] = {m: 0 for m in masks}
-        todo = sorted(set(masks))
-        for start in range(0, len(todo), 128):
-            for _, x, c in validate_sets(enc, todo[start : start + 128]):
-                varying[x] |= ((1 << len(columns)) - 1) & ~c
-    finally:
-        enc.release()
+    used = sorted({c for s in lhs_sets for c in s}, key=index.__getitem__)
+    longest = max((len(set(s)) for s in lhs_sets), default=0)
+    refuting = run_search(df, columns, max_lhs=longest, lhs_columns=used).lattices[()].neg if longest else {}
+    constant: set[str] = set()
+    if not all(lhs_sets):
+        constant = {c for c in columns if df.select(c).distinct().limit(2).count() < 2}
     out = {}
-    for s, m in zip(lhs_sets, masks):
-        out[tuple(s)] = {c for c in columns if not varying[m] & bit(index[c])}
+    for s in lhs_sets:
+        x = mask_of(index[c] for c in s)
+        out[tuple(s)] = {c for c in columns if c in s or not any(x & ~g == 0 for g in refuting[index[c]])} if s else constant
     return out
 
 

@@ -80,3 +80,17 @@ def test_streamed_fds_hold_no_state_per_column_set(spark, rows, scratch):
 def test_agree_sets_copy_no_rows_per_column_set(spark, rows, few_copies):
     df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in NAMES))
     assert {sum(1 << NAMES.index(c) for c in r["attrs"]) for r in lattice.agree_sets(df, NAMES).collect()} == brute.agree_sets(rows, 5)
+
+
+def test_single_left_sides_aggregate_no_wide_rows(spark, rows, monkeypatch):
+    def per_left_side(*args):
+        raise AssertionError("rows were aggregated for each left side")
+
+    monkeypatch.setattr(validate, "validate_sets", per_left_side, raising=False)
+    df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in NAMES))
+    agree = brute.agree_sets(rows, 5)
+    sets = [["a"], ["e"], ["b", "e"], ["a", "b", "d"], []]
+    got = validate.determined_by(df, sets)
+    for s in sets:
+        x = sum(1 << NAMES.index(c) for c in s)
+        assert got[tuple(s)] == {c for a, c in enumerate(NAMES) if c in s or brute.holds(agree, x, a)}
