@@ -8,6 +8,7 @@ import pytest
 import brute
 from helpers import fd_set
 from tabledeps.operators import lattice, validate
+from tabledeps.plans import claims as claim_checks
 from tabledeps.streaming import batches, profiles
 
 NAMES = list("abcde")
@@ -94,3 +95,19 @@ def test_single_left_sides_aggregate_no_wide_rows(spark, rows, monkeypatch):
     for s in sets:
         x = sum(1 << NAMES.index(c) for c in s)
         assert got[tuple(s)] == {c for a, c in enumerate(NAMES) if c in s or brute.holds(agree, x, a)}
+
+
+def test_grades_count_no_tuples_per_left_side(spark, rows, monkeypatch):
+    def per_left_side(*args):
+        raise AssertionError("tuples were counted for each left side")
+
+    monkeypatch.setattr(claim_checks, "set_cardinalities", per_left_side)
+    df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in NAMES))
+    claims = [(1, ["a", "e"], ["b", "c"]), (2, ["b"], ["d"]), (3, ["a", "b", "d"], ["c", "e"]), (4, ["a", "b", "d", "e"], ["c"])]
+    resolved = spark.createDataFrame([(*c, None) for c in claims], "claim_id long, lhs array<string>, rhs array<string>, status string")
+    valid, minimal, want = brute.valid_fds(rows, 5), brute.minimal_fds(rows, 5), set()
+    for claim, lhs, rhs in claims:
+        for c in rhs:
+            fd = (sum(1 << NAMES.index(x) for x in lhs), NAMES.index(c))
+            want.add((claim, c, "minimal" if fd in minimal else "non_minimal" if fd in valid else "false"))
+    assert {tuple(r) for r in claim_checks.grade_claims(df, resolved).collect()} == want
