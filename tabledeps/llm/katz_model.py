@@ -15,6 +15,7 @@ ask for the backoff weights of their contexts.  No table of the model has to fit
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,20 +36,23 @@ class _Tokens:
 
     ``runs`` has for each length the distinct keys, the token where each first
     ends, and the key that ends at each token.  ``contexts`` has the keys of the
-    runs before each token, or of the start of the text.
+    runs before each token, or of the start of the text.  Runs of at most
+    ``skip`` words are left out of ``runs``.
     """
 
-    def __init__(self, payload: bytes, order: int):
+    def __init__(self, payload: bytes, order: int, skip: int = 0):
         self.docs = pk.from_payload(payload)
         words = split_words(self.docs["text"], lower=True)
         self.first = words.first + np.arange(len(words.first))
         word = np.insert(words.hashes, words.first[1:], _END)
         self.of = np.repeat(np.arange(len(self.docs)), np.diff(self.first))
-        self.runs, self.contexts, run = [np.unique(word, return_index=True, return_inverse=True)], [], word
-        for _ in range(1, order):
-            self.contexts.append(self.before(run, _START))
-            run = mix(self.contexts[-1] * np.uint64(0x9E3779B97F4A7C15) + word)
-            self.runs.append(np.unique(run, return_index=True, return_inverse=True))
+        self.runs, self.contexts, run = [], [], word
+        for longer in range(order):
+            if longer:
+                self.contexts.append(self.before(run, _START))
+                run = mix(self.contexts[-1] * np.uint64(0x9E3779B97F4A7C15) + word)
+            if longer >= skip:
+                self.runs.append(np.unique(run, return_index=True, return_inverse=True))
         self.trained = self.docs["train"].to_numpy().astype(bool)
 
     def before(self, values: np.ndarray, start: np.generic) -> np.ndarray:
@@ -59,7 +63,11 @@ class _Tokens:
         return out
 
     def counts(self, at: np.ndarray, n: int) -> np.ndarray:
-        return np.bincount(at, weights=self.trained[self.of], minlength=n).astype(np.uint64)
+        """Twice the training count of each of ``n`` keys, and one more for those that other texts hold too."""
+        trained = self.trained[self.of]
+        counts = 2 * np.bincount(at, weights=trained, minlength=n).astype(np.uint64)
+        counts[at[~trained]] |= np.uint64(1)
+        return counts
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -85,27 +93,33 @@ def _discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return np.where(counts > SMALL_COUNTS, counts - kept[-1], small)
 
 
-def _count(batches: Iterator[pa.RecordBatch], bits: int, order: int) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], bits: int, order: int, skip: int) -> Iterator[pa.RecordBatch]:
+    """Training counts of the runs of more than ``skip`` and up to ``order`` words in each block."""
     for batch in batches:
         for number, payload in zip(batch.column("block").to_pylist(), batch.column("payload")):
-            tokens, rows = _Tokens(payload.as_py(), order), []
-            for longer, (keys, _, at) in enumerate(tokens.runs):
+            tokens, rows = _Tokens(payload.as_py(), order, skip), []
+            for longer, (keys, _, at) in enumerate(tokens.runs, skip):
                 counts = tokens.counts(at, len(keys))
                 rows += [(longer * _LENGTH + s, number, pk.pack_keys(keys[a:b]), pk.pack_numbers(counts[a:b])) for s, a, b in pk.slices_of(keys, bits)]
             yield from pk.packets(rows).to_batches()
 
 
 def _total(rows: pa.Table) -> pa.Table:
-    """Add up the counts of a slice.  Every block learns its totals, and one block of each key that it owns the key."""
+    """Add up the counts of a slice.
+
+    Every block learns its totals and which keys occur outside of the training
+    texts, and one block of each key that it owns the key.
+    """
     keys = [pk.unpack_keys(k) for k in rows["keys"].to_pylist()]
     counts = np.concatenate([pk.unpack_numbers(e, np.uint64) for e in rows["extra"].to_pylist()])
     _, owner, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(at, weights=counts).astype(np.uint64)
-    owned = np.zeros(len(at), dtype=np.uint8)
-    owned[owner] = 1
+    totals = np.bincount(at, weights=counts >> np.uint64(1)).astype(np.uint64)
+    outside = np.bincount(at, weights=counts & np.uint64(1)) > 0
+    owned = np.zeros(len(at), dtype=bool)
+    owned[owner] = True
     slice_id, ends = rows["slice"][0].as_py(), np.cumsum([0, *map(len, keys)])
     out = [
-        (slice_id, b, pk.pack_numbers(totals[at[i:j]]), np.packbits(owned[i:j]).tobytes())
+        (slice_id, b, pk.pack_numbers(totals[at[i:j]]), np.packbits([owned[i:j], outside[at[i:j]]]).tobytes())
         for b, i, j in zip(rows["block"].to_pylist(), ends[:-1], ends[1:])
     ]
     by_count = np.bincount(np.minimum(totals, SMALL_COUNTS + 2).astype(np.int64), minlength=SMALL_COUNTS + 3)
@@ -129,11 +143,13 @@ def _statistics(totals: DataFrame, order: int) -> np.ndarray:
     return out
 
 
-def _unpack_totals(rows: pa.Table, order: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def _unpack_totals(rows: pa.Table, order: int) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length of runs: training counts, whether the block owns the key, whether other texts hold it."""
     out: dict[int, list] = {longer: [] for longer in range(order)}
-    for s, totals, owned in sorted(zip(rows["slice"].to_pylist(), rows["keys"].to_pylist(), rows["extra"].to_pylist())):
+    for s, totals, flags in sorted(zip(rows["slice"].to_pylist(), rows["keys"].to_pylist(), rows["extra"].to_pylist())):
         n = pk.unpack_numbers(totals, np.uint64).astype(np.int64)
-        out[s // _LENGTH].append((n, np.unpackbits(np.frombuffer(owned, dtype=np.uint8), count=len(n)).astype(bool)))
+        flags = np.unpackbits(np.frombuffer(flags, dtype=np.uint8), count=2 * len(n)).astype(bool)
+        out[s // _LENGTH].append((n, flags[: len(n)], flags[len(n) :]))
     return {kind: tuple(np.concatenate(c) for c in zip(*parts)) for kind, parts in out.items()}
 
 
@@ -193,8 +209,12 @@ def score_with_katz(docs: DataFrame, train: Column, order: int = 3, id_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     blocks = save(pk.pack_blocks(rows), "blocks").select("block", "n_bytes", "payload")
     bits, _ = pk.slice_bits(blocks)
-    counted = blocks.select("block", "payload").mapInArrow(lambda batches: _count(batches, bits, order), pk.PACKET)
-    totals = save(counted.groupBy("slice").applyInArrow(_total, pk.PACKET), "counts")
+    totals, done = None, 0
+    # Words and pairs are few beside longer runs; each longer length is counted by itself, so that less is shuffled at once.
+    for upto in range(min(2, order), order + 1):
+        counted = blocks.select("block", "payload").mapInArrow(partial(_count, bits=bits, order=upto, skip=done), pk.PACKET)
+        part = save(counted.groupBy("slice").applyInArrow(_total, pk.PACKET), "counts")
+        totals, done = part if totals is None else totals.unionByName(part), upto
     by_counts = _statistics(totals, order)
     by_count = by_counts[0]
     tokens, vocabulary = int(by_count[-1]), int(by_count[1:-1].sum())
@@ -213,10 +233,12 @@ def score_with_katz(docs: DataFrame, train: Column, order: int = 3, id_col: str
         chance = np.where(n_word > 0, _discounted(n_word, kept) / max(tokens, 1), unknown)[word_at]
         shorter = of_token
         for longer in range(1, order):
-            (_, start, at), (n, owned), context = found.runs[longer], learnt[longer], found.contexts[longer - 1]
+            (_, start, at), (n, owned, _), context = found.runs[longer], learnt[longer], found.contexts[longer - 1]
             before = found.before(shorter, texts)
             share = _discounted(n, all_kept[longer]) / np.maximum(before[start], 1)
-            mine = np.flatnonzero(owned & (n > 0))
+            # Only texts outside of the training ask for weights, so other contexts need none.
+            asked = found.before(learnt[longer - 1][2][found.runs[longer - 1][2]], np.True_)
+            mine = np.flatnonzero(owned & (n > 0) & asked[start])
             contexts, of = np.unique(context[start[mine]], return_inverse=True)
             sums = {"kept": np.bincount(of, weights=share[mine]), "seen": np.bincount(of, weights=chance[start[mine]])}
             for s, a, b in pk.slices_of(contexts, bits):

@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 5 << 20
+TEXT_LEVEL = 6
 SLICE_BYTES = 24 << 20
 PACKET = "slice long, block long, keys binary, extra binary"
 PACKET_ARROW = pa.schema([("slice", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("extra", pa.binary())])
 
 
-def to_payload(table: pa.Table) -> bytes:
+def to_payload(table: pa.Table, level: int = 1) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", level))) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -69,7 +70,7 @@ def pack_blocks(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, size, rows in in_blocks(batches, text_col):
-            yield pa.RecordBatch.from_pydict({"block": [number], "n_bytes": [size], "payload": [to_payload(rows)]}, schema=schema)
+            yield pa.RecordBatch.from_pydict({"block": [number], "n_bytes": [size], "payload": [to_payload(rows, TEXT_LEVEL)]}, schema=schema)
 
     schema = pa.schema([("block", pa.int64()), ("n_bytes", pa.int64()), ("payload", pa.binary())])
     return docs.mapInArrow(pack, "block long, n_bytes long, payload binary")

@@ -5,6 +5,8 @@ import zlib
 
 import numpy as np
 import plain
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,6 +15,7 @@ from tabledeps.llm import (
     exact_duplicates,
     katz_model,
     near_duplicates,
+    packets,
     quality_rules,
     repeated_passages,
     sequence_packing,
@@ -110,6 +113,16 @@ def test_katz_scores_match_plain_counts_and_sum_to_one(spark, texts, order):
         assert (r["n_tokens"], r["n_known"], r["base_score"], r["score"]) == pytest.approx(want[r["doc_id"]])
 
 
+def test_katz_tells_which_words_occur_outside_of_the_training():
+    payload = packets.to_payload(pa.table({"text": ["a b", "b c"], "train": [True, False]}))
+    batch = pa.RecordBatch.from_pydict({"block": [0], "payload": [payload]})
+    counted = pa.Table.from_batches(katz_model._count([batch], bits=1, order=1, skip=0))
+    slices = [counted.filter(pc.equal(counted["slice"], s)) for s in set(counted["slice"].to_pylist())]
+    totals = pa.concat_tables([katz_model._total(rows) for rows in slices])
+    trained, _, outside = katz_model._unpack_totals(totals.filter(pc.equal(totals["block"], 0)), order=1)[0]
+    assert sorted(zip(trained.tolist(), outside.tolist())) == [(0, True), (1, False), (1, True), (1, True)]
+
+
 def test_discounts_leave_something_at_every_count():
     for numbers in ([0] * 8, [0, 900, 300, 150, 90, 60, 43, 500], [0, 1, 0, 0, 5, 0, 0, 0]):
         kept = katz_model.discounts(np.array(numbers))
