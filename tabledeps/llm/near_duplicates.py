@@ -178,9 +178,10 @@ def _pairs_across(lists: DataFrame, clusters: DataFrame, percent: int) -> DataFr
         pairs = one.join(two, meet & near & first).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         found = pairs if found is None else found.unionByName(pairs)
         if depth < DEPTH:
-            keys = lists.select("id", F.posexplode(F.slice("keys", 1, PREFIX + depth)).alias("next", "key"))
-            posts = posts.where(F.col("outside") > OUTSIDE).select("id", "center", "list", "at").join(keys, "id").where("next > at")
-            posts = posts.select("id", "center", F.col("next").alias("at"), F.xxhash64("list", "key").alias("list"))
+            long = posts.where(F.col("outside") > OUTSIDE).select("id", "center", "list", "at").join(lists.select("id", "keys"), "id")
+            later = F.slice("keys", F.col("at") + 2, F.lit(PREFIX + depth - 1) - F.col("at"))
+            posts = long.select("id", "center", "list", "at", F.posexplode(later).alias("next", "key"))
+            posts = posts.select("id", "center", (F.col("at") + 1 + F.col("next")).alias("at"), F.xxhash64("list", "key").alias("list"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
