@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from tabledeps.sources.delimited import n_fields, pieces, strip_cr
 
 # Whole pieces only: "$" would also match before a last line end, and second 60 would become the next minute.
-_TS_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)Z\z"
-_TS_SPACE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:[0-5]\dZ| \d{2}:\d{2}:[0-5]\d)\z"
 _INTEGER = r"^-?[0-9]+\z"
 
 SPARK_TYPES = {"timestamp": "timestamp_ntz", "bigint": "bigint", "int": "int", "string": "string"}
@@ -54,24 +53,20 @@ def header_of(fields: Sequence[Field]) -> str:
     return ",".join(f.name for f in fields)
 
 
-def _timestamp(p: Column) -> Column:
-    def parts(pattern):
-        return [F.regexp_extract(p, pattern, k).cast("int") for k in range(1, 7)]
-
-    iso = F.try_make_timestamp_ntz(*parts(_TS_ISO))
-    space = F.try_make_timestamp_ntz(*parts(_TS_SPACE))
-    return F.when(p.rlike(_TS_ISO), iso).when(p.rlike(_TS_SPACE), space)
-
-
 def convert(p: Column, declared_type: str) -> Column:
     """The typed value of a non-empty piece, or NULL when it does not convert."""
     if declared_type == "timestamp":
-        return _timestamp(p)
+        return F.when(p.rlike(_TIMESTAMP), F.substring(p, 1, 19).try_cast("timestamp_ntz"))
     if declared_type in ("bigint", "int"):
         return F.when(p.rlike(_INTEGER), p.try_cast(SPARK_TYPES[declared_type]))
     return p
 
 
+def _once(col: Column) -> Column:
+    """``col`` as the output of a generator: computed once a row, where Spark would repeat a plain column in every use."""
+    return F.explode(F.array(col))
+
+
 def typed_scan(lines: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ("line_id",)) -> tuple[DataFrame, DataFrame]:
     """Split lines into typed rows and rejected lines.
 
@@ -86,24 +81,15 @@ def typed_scan(lines: DataFrame, fields: Sequence[Field], keep: Sequence[str] =
     width = len(fields)
     header = header_of(fields)
     t = strip_cr(F.col("line"))
-    base = lines.select("*", t.alias("_t")).select("*", pieces(F.col("_t")).alias("_p"))
-    typed = []
-    failure = F.lit(None).cast("string")
-    for i in reversed(range(width)):
-        f = fields[i]
-        p = F.get(F.col("_p"), i)
-        value = convert(p, f.declared_type)
-        bad = (p == F.lit("")) if not f.nullable else F.lit(False)
-        bad = bad | ((p != F.lit("")) & value.isNull())
+    base = lines.select("*", t.alias("_t")).select("*", _once(pieces(F.col("_t"))).alias("_p"))
+    values, failure = [], F.lit(None).cast("string")
+    for i, f in reversed(list(enumerate(fields))):
+        p, value = F.get(F.col("_p"), i), F.col("_v").getField(f"_{i}")
+        bad = value.isNull() & ((p != F.lit("")) | F.lit(not f.nullable))
         failure = F.when(bad, F.lit(f.name)).otherwise(failure)
-    for i, f in enumerate(fields):
-        p = F.get(F.col("_p"), i)
-        typed.append(
-            F.when(p == F.lit(""), F.lit(None).cast(SPARK_TYPES[f.declared_type]))
-            .otherwise(convert(p, f.declared_type))
-            .cast(SPARK_TYPES[f.declared_type])
-            .alias(f.name)
-        )
+        values.insert(0, F.when(p != F.lit(""), convert(p, f.declared_type)).cast(SPARK_TYPES[f.declared_type]).alias(f"_{i}"))
+    base = base.select("*", _once(F.struct(*values)).alias("_v"))
+    typed = [F.col("_v").getField(f"_{i}").alias(f.name) for i, f in enumerate(fields)]
     n = F.size("_p")
     reason = (
         F.when(F.col("_t") == F.lit(header), F.lit("header"))

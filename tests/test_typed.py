@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabledeps.operators.discover import candidate_keys, fd_discover
 from tabledeps.operators.profile import distinct_count
-from tabledeps.sources.feed import convert
+from tabledeps.sources.feed import Field, convert, typed_scan
 
 
 def test_nulls(spark):
@@ -52,3 +52,16 @@ def test_pieces_of_a_feed_convert_only_as_a_whole(spark):
     assert [r[0] is not None for r in as_time] == [True, False, True, False, False]
     as_int = spark.createDataFrame([(n,) for n in numbers], "p string").select(convert(F.col("p"), "int")).collect()
     assert [r[0] for r in as_int] == [12, -7, None, None, None, None]
+
+
+def test_lines_are_split_once_for_all_fields(spark):
+    fields = [Field("t", "timestamp", False), Field("n", "int", True), Field("s", "string", True)]
+    lines = ["2026-03-01 10:00:00,7,x", "2026-03-01T10:00:00Z,,", "t,n,s", "2026-03-01 10:00:00,y,x", ",1,x", "", "a,b,c,d"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id int, line string")
+    kept, rejected = typed_scan(df, fields)
+    assert [(r["line_id"], r["n"], r["s"]) for r in kept.orderBy("line_id").collect()] == [(0, 7, "x"), (1, None, None)]
+    assert [tuple(r) for r in rejected.orderBy("line_id").collect()] == [
+        (2, 3, "header", None), (3, 3, "bad_value", "n"), (4, 3, "bad_value", "t"), (5, 1, "short", None), (6, 4, "long", None)
+    ]
+    for out in (kept, rejected):
+        assert out._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
