@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabledeps.functions.encode import encode
 from tabledeps.functions.masks import bit, bit_col, check_width, full_mask, names_of, not_bits, positions
+from tabledeps.operators.passes import minimal_within, small_codes
 from tabledeps.operators.search import Lattice, SearchResult, run_search
+from tabledeps.sources import report
 
 FD_SCHEMA = T.StructType(
     [
@@ -29,6 +34,9 @@ FD_SCHEMA = T.StructType(
 # max_lhs instead.
 MAX_ENUMERATED_SETS = 1 << 24
 
+# Slices of a table with more rows than this are not searched within one task.
+SLICE_ROWS = 1_000_000
+
 
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
@@ -55,6 +63,56 @@ def fd_discover(
     return fds_frame(_spark(df), res.fds(), columns)
 
 
+def fd_discover_by_slice(df: DataFrame, columns: Sequence[str], slice_col: str) -> DataFrame:
+    """Minimal FDs among the rows of each value of ``slice_col``: that column, ``lhs``, and ``rhs`` with all columns that ``lhs`` determines minimally.
+
+    Slices of up to ``SLICE_ROWS`` rows are searched side by side, each in one
+    task.  Every larger one gets a search of its own, spread over all tasks.
+    """
+    columns, n = list(columns), len(columns)
+    check_width(n)
+    enc = encode(df, columns, slice_cols=[slice_col], reread=False)
+    order = sorted(range(n), key=lambda j: (enc.largest[j], -enc.n_distinct[j], j))
+    fields = enc.fields
+    kind = df.schema[slice_col].dataType
+    schema = T.StructType([T.StructField("slice", kind), T.StructField("lhs", T.LongType()), T.StructField("rhs", T.LongType())])
+
+    def search_slice(rows: pa.Table) -> pa.Table:
+        codes = {j: small_codes(rows, fields[j]) for j in range(n)}
+        lattice = Lattice(n, range(n), full_mask(n), None)
+        minimal_within(codes, lattice, order)
+        found = _by_lhs((x, a) for a in lattice.rhs for x in lattice.cands[a])
+        slices = pa.chunked_array([rows["_s0"].slice(0, 1).combine_chunks().take(pa.array([0] * len(found)))])
+        return pa.table({"slice": slices, "lhs": pa.array(found, pa.int64()), "rhs": pa.array(found.values(), pa.int64())})
+
+    try:
+        sizes = enc.df.groupBy("_s0").agg(F.count(F.lit(1)).alias("_n"))
+        large = [r["_s0"] for r in sizes.where(F.col("_n") > SLICE_ROWS).collect()]
+        is_large = reduce(Column.__or__, [F.col("_s0").eqNullSafe(F.lit(v)) for v in large], F.lit(False))
+        tasks = max(1, sizes.count() - len(large))
+        small = enc.df.where(~is_large).repartition(tasks, "_s0").groupBy("_s0").applyInArrow(search_slice, schema)
+        path = f"{report.scratch_dir(df.sparkSession, 'slices')}/found"
+        small.write.parquet(path)
+        out = df.sparkSession.read.schema(schema).parquet(path)
+        coded = enc.df.select("_s0", *[F.struct(*f).alias(c) if len(f) > 1 else F.col(f[0]).alias(c) for c, f in zip(columns, fields)])
+        for value in large:
+            found = _by_lhs(run_search(coded.where(F.col("_s0").eqNullSafe(F.lit(value))), columns).fds())
+            out = out.unionByName(df.sparkSession.createDataFrame([(value, x, r) for x, r in found.items()], schema))
+    finally:
+        enc.release()
+    names = F.array(*[F.lit(c) for c in columns])
+    held = lambda mask: F.filter(names, lambda _, i: F.col(mask).bitwiseAND(bit_col(i)) != 0)
+    return out.select(F.col("slice").alias(slice_col), held("lhs").alias("lhs"), held("rhs").alias("rhs"))
+
+
+def _by_lhs(pairs) -> dict[int, int]:
+    """The right sides of each left side, as a mask."""
+    out: dict[int, int] = {}
+    for x, a in pairs:
+        out[x] = out.get(x, 0) | bit(a)
+    return out
+
+
 def fd_determinants(df: DataFrame, target: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The minimal column sets that determine ``target``."""
     columns = list(columns) if columns is not None else list(df.columns)
@@ -219,6 +277,7 @@ __all__ = [
     "fd_all_from",
     "fd_determinants",
     "fd_discover",
+    "fd_discover_by_slice",
     "fd_refuted",
     "fd_refuted_from",
     "fds_broken_in",

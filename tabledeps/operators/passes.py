@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tabledeps.functions.encode import EncodedTable
 from tabledeps.functions.masks import bit, full_mask, mask_of, positions
-from tabledeps.operators.sampling import SAMPLE_ROWS, largest_masks, sample_masks
+from tabledeps.operators.sampling import SAMPLE_ROWS, agreeing_neighbours, largest_masks, sample_masks
 from tabledeps.operators.search import Lattice, SearchResult
 
 # Rows dealt to one task, when no value is more frequent.
@@ -106,6 +106,21 @@ def refuting_masks(codes: dict[int, np.ndarray], varying: np.ndarray, lattice: L
     return largest_masks(np.unique(np.concatenate(every)), n)
 
 
+def minimal_within(codes: dict[int, np.ndarray], lattice: Lattice, order: Sequence[int]) -> None:
+    """Leave in ``lattice`` the minimal dependencies of these rows, which are whole in one task."""
+    place, nothing = {j: k for k, j in enumerate(order)}, np.zeros(len(codes[order[0]]), dtype=np.int64)
+    some = [[codes[j][:SAMPLE_ROWS]] for j in sorted(codes)]
+    lattice.add_masks(largest_masks(agreeing_neighbours(some), lattice.n).tolist())
+    checked: set[int] = set()
+    while todo := {x for a in lattice.rhs for x in lattice.cands[a]} - checked:
+        checked |= todo
+        paths = sorted(tuple(sorted(positions(x), key=place.get)) for x in todo)
+        masks = [_agreeing(codes, nothing, *split) for split in _split(codes, paths) if len(split[0])]
+        if masks:
+            found = np.unique(np.concatenate(masks))
+            lattice.add_masks(largest_masks(found[found != full_mask(lattice.n)], lattice.n).tolist())
+
+
 def small_codes(table: pa.Table, fields: Sequence[str]) -> np.ndarray:
     """One column, which may have several fields, as small numbers."""
     codes = np.zeros(table.num_rows, dtype=np.int64)

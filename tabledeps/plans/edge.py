@@ -167,15 +167,9 @@ def per_file_minimal_fds(spark: SparkSession, tables: str) -> DataFrame:
     well = delimited.well_formed(lines, feed.header_of(fields), FEED_WIDTH)
     cols = delimited.positional_names(FEED_WIDTH)
     data = well.select("src_file", *delimited.positional_columns(well, FEED_WIDTH))
-    res = run_search(data, cols, slice_cols=["src_file"])
-    rows = []
-    for key, lat in res.lattices.items():
-        grouped: dict[int, list[int]] = {}
-        for x, a in lat.minimal_fds():
-            grouped.setdefault(x, []).append(a)
-        for x, rhs in grouped.items():
-            rows.append((key[0], "[" + ",".join(names_of(x, cols)) + "]:" + ",".join(cols[a] for a in sorted(rhs))))
-    return spark.createDataFrame(rows, "src_file string, line string")
+    found = discover.fd_discover_by_slice(data, cols, "src_file")
+    line = F.concat(F.lit("["), F.array_join("lhs", ","), F.lit("]:"), F.array_join("rhs", ","))
+    return found.select("src_file", line.alias("line"))
 
 
 # Reasoning over the discovered dependencies

@@ -7,7 +7,7 @@ import pytest
 
 import brute
 from helpers import fd_set
-from tabledeps.operators import lattice, validate
+from tabledeps.operators import discover, lattice, validate
 from tabledeps.plans import claims as claim_checks
 from tabledeps.streaming import batches, profiles
 
@@ -111,3 +111,12 @@ def test_grades_count_no_tuples_per_left_side(spark, rows, monkeypatch):
             fd = (sum(1 << NAMES.index(x) for x in lhs), NAMES.index(c))
             want.add((claim, c, "minimal" if fd in minimal else "non_minimal" if fd in valid else "false"))
     assert {tuple(r) for r in claim_checks.grade_claims(df, resolved).collect()} == want
+
+
+@pytest.mark.parametrize("slice_rows", [40, 1000])
+def test_slices_are_searched_apart(spark, rows, monkeypatch, few_copies, slice_rows):
+    monkeypatch.setattr(discover, "SLICE_ROWS", slice_rows)
+    of = [None if k < 30 else "one" if k == 30 else "p" if k % 3 else "q" for k in range(len(rows))]
+    df = spark.createDataFrame([(s, *r) for s, r in zip(of, rows)], "part string, " + ", ".join(f"{c} int" for c in NAMES))
+    got = {(r["part"], sum(1 << NAMES.index(c) for c in r["lhs"]), NAMES.index(a)) for r in discover.fd_discover_by_slice(df, NAMES, "part").collect() for a in r["rhs"]}
+    assert got == {(s, x, a) for s in set(of) for x, a in brute.minimal_fds([r for t, r in zip(of, rows) if t == s], 5)}
