@@ -27,6 +27,9 @@ HLL_LG_K = 14
 # Tables of so few distinct rows are not worth another job to reduce them.
 ROLL_UP_ROWS = 100_000
 
+# Rows that a task counts for many column sets at once.
+ROWS_PER_TASK = 150_000
+
 
 def resolve_columns(df: DataFrame, cols: Sequence[str | int]) -> list[str]:
     """Column names from names or 0-based positions, in the given order."""
@@ -196,8 +199,12 @@ def subset_cardinalities(
         schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*by).schema.fields]
         return df.sparkSession.createDataFrame([], ", ".join([*schema, "attrs array<string>", "n_classes bigint"]))
     top = max(sets, key=len)
-    if len(sets) == 1 or any(not set(s) <= set(top) for s in sets):
+    if len(sets) == 1:
         return _count_sets(df, sets, by)
+    if any(not set(s) <= set(top) for s in sets):
+        # A task holds the distinct tuples of all sets, so it gets a bounded number of rows.
+        used = df.select(*by, *[c for c in cols if c not in by and any(c in s for s in sets)])
+        return _count_sets(used.repartition(max(1, -(-df.count() // ROWS_PER_TASK))), sets, by)
     return reduce(DataFrame.unionByName, [_count_sets(table, part, by) for table, part in _roll_up(df, top, sets, by)])
 
 

@@ -7,7 +7,7 @@ import pytest
 
 import brute
 from helpers import fd_set
-from tabledeps.operators import discover, lattice, validate
+from tabledeps.operators import discover, lattice, profile, validate
 from tabledeps.plans import claims as claim_checks
 from tabledeps.streaming import batches, profiles
 
@@ -120,3 +120,13 @@ def test_slices_are_searched_apart(spark, rows, monkeypatch, few_copies, slice_r
     df = spark.createDataFrame([(s, *r) for s, r in zip(of, rows)], "part string, " + ", ".join(f"{c} int" for c in NAMES))
     got = {(r["part"], sum(1 << NAMES.index(c) for c in r["lhs"]), NAMES.index(a)) for r in discover.fd_discover_by_slice(df, NAMES, "part").collect() for a in r["rhs"]}
     assert got == {(s, x, a) for s in set(of) for x, a in brute.minimal_fds([r for t, r in zip(of, rows) if t == s], 5)}
+
+
+def test_many_sets_are_counted_on_few_rows_at_a_time(spark, rows, monkeypatch):
+    monkeypatch.setattr(profile, "ROWS_PER_TASK", 40)
+    df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in NAMES))
+    counted = profile.subset_cardinalities(df, NAMES, sets=[["a", "b"], ["b", "c"], ["d"]])
+    assert "RoundRobinPartitioning(4)" in counted._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r["attrs"]): r["n_classes"] for r in counted.collect()} == {
+        s: len({tuple(r[NAMES.index(c)] for c in s) for r in rows}) for s in (("a", "b"), ("b", "c"), ("d",))
+    }
